@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from borelog.functions.codec import json_decode_struct, json_encode as encode
+from borelog.functions.codec import json_encode as encode
 from borelog.functions.readings import porosity as phi, water_saturation as sw
 from borelog.operators import enrich as E, views as V
+from borelog.operators.messages import decode_messages
 from borelog.plans import EXAMPLE_RUN_DATE, load
 from borelog.schema import CURVES, SAMPLE_SCHEMA
 
@@ -19,18 +20,6 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples(spark, data_dir).select("well_id", "seq", encode(CURVES).alias("value"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages to rows: ``well_id`` (key as UTF-8), ``seq`` (offset) and the
-    curves narrowed to 32-bit float; a value that is not a JSON object gives
-    all-NULL curves."""
-    return messages.select(
-        "partition", "offset",
-        F.col("key").cast("string").alias("well_id"),
-        F.col("offset").alias("seq"),
-        json_decode_struct(F.col("value")).alias("_p"),
-    ).select("partition", "offset", "well_id", "seq", *[F.col("_p")[c].alias(c) for c in CURVES])
-
-
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(load(spark, data_dir, "log_messages")).drop("seq")
 

@@ -13,18 +13,22 @@ from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA
 
 
 def ensure_tables(spark: SparkSession, namespace: str, location: str,
-                  raw: str = "well_logs", enriched: str = "petrophysics") -> dict:
+                  raw: str = "well_logs", enriched: str = "petrophysics",
+                  partition_by=("log_date",)) -> dict:
     """Create the namespace and the raw and enriched tables if absent.
 
+    Tables a stream writes are partitioned by ``("log_date", "batch_id")``.
     Returns the table paths ``{"raw": ..., "enriched": ...}``."""
     paths = {"raw": f"{location}/{raw}", "enriched": f"{location}/{enriched}"}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, schema, path in ((raw, SAMPLE_SCHEMA, paths["raw"]),
                                (enriched, ENRICHED_SCHEMA, paths["enriched"])):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
+        if "batch_id" in partition_by:
+            fields.append("`batch_id` int")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({cols}) USING parquet "
-            f"PARTITIONED BY (log_date) LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({', '.join(fields)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'"
         )
     return paths
 
