@@ -5,7 +5,9 @@ partition: the range-partitioned sort already places rows in order across
 partitions, ``monotonically_increasing_id`` gives each row its position inside
 its partition, and a table of per-partition counts (one row per partition,
 so its broadcast size is bounded by the partition count) turns that into a
-global position.
+global position. The sorted rows are checkpointed once, so the counts and the
+rows see the very same partitions (a recomputed shuffle may be split or
+coalesced differently by adaptive execution).
 
 ``prior_max`` is a segmented prefix maximum: for each row, the maximum of a
 value over earlier rows of its group. Groups are cut into blocks of the order
@@ -23,7 +25,7 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     """All rows plus a consecutive 1-based ``rank_col`` following ``order``.
 
     Rows that tie on the whole order get distinct ranks in an arbitrary order."""
-    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     pid = F.shiftrightunsigned(F.col("_mid"), _PARTITION_SHIFT)
     counts = s.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

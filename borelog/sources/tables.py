@@ -30,7 +30,14 @@ def ensure_tables(spark: SparkSession, namespace: str, location: str,
             f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({', '.join(fields)}) USING parquet "
             f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'"
         )
-    return paths
+    # A table that already existed keeps its own location.
+    return {"raw": table_location(spark, f"{namespace}.{raw}"),
+            "enriched": table_location(spark, f"{namespace}.{enriched}")}
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
