@@ -6,7 +6,7 @@ from borelog.functions.readings import (
 )
 from borelog.functions.las import (
     WHITESPACE, strip_text, las_tokenize, is_las_number, las_number, is_marker_line,
-    is_sample_tokens,
+    is_sample_line, is_candidate_line,
 )
 from borelog.functions.codec import json_encode, json_decode_struct, is_json_object
 from borelog.functions.text import two_decimals, shortest_double_text
@@ -14,6 +14,6 @@ from borelog.functions.text import two_decimals, shortest_double_text
 __all__ = [
     "valid_reading", "porosity", "water_saturation", "is_singular", "masked",
     "masked_columns", "WHITESPACE", "strip_text", "las_tokenize", "is_las_number",
-    "las_number", "is_marker_line", "is_sample_tokens", "json_encode",
+    "las_number", "is_marker_line", "is_sample_line", "is_candidate_line", "json_encode",
     "json_decode_struct", "is_json_object", "two_decimals", "shortest_double_text",
 ]

@@ -55,3 +55,45 @@ def prior_max(df: DataFrame, by, order: str, value: str, out: str = "prior_max",
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inside)))
         .drop("_blk", "_carry")
     )
+
+
+def group_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys`` group by linear interpolation at
+    position ``(n-1)p``, as ``keys..., q0, q1, ...`` (NULL values skipped; a
+    group without values gets no row).
+
+    No group is ever gathered in one task: the values are range-sorted (a
+    large group spreads over many partitions, ties split by a row id),
+    checkpointed, and each value's rank in its group is its partition-local
+    position plus the counts of its group in earlier partitions (a table of
+    one row per partition and group). Only the rows at the two ranks around
+    each target position are kept and combined."""
+    keys = list(keys)
+    rows = (df.where(F.col(value).isNotNull())
+            .select(*keys, F.col(value).alias("_v"), F.monotonically_increasing_id().alias("_tie")))
+    s = (rows.orderBy(*keys, "_v", "_tie")
+         .withColumn("_mid", F.monotonically_increasing_id())
+         .drop("_tie").checkpoint())
+    pid = F.shiftrightunsigned(F.col("_mid"), _PARTITION_SHIFT)
+    blocks = s.groupBy(pid.alias("_pid"), *keys).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "_pid", *keys, "_first",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    ranked = s.withColumn("_pid", pid).join(blocks, ["_pid", *keys]).withColumn(
+        "_rank", F.col("_off") + F.col("_mid") - F.col("_first"))
+    pos = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.lit(False)
+    for x in pos:
+        wanted = wanted | (F.col("_rank") == F.floor(x)) | (F.col("_rank") == F.ceil(x))
+    picked = ranked.where(wanted)
+    aggs = []
+    for i, x in enumerate(pos):
+        lo = F.max(F.when(F.col("_rank") == F.floor(x), F.col("_v")))
+        hi = F.max(F.when(F.col("_rank") == F.ceil(x), F.col("_v")))
+        frac = F.max(x - F.floor(x))
+        aggs.append((lo + (hi - lo) * frac).alias(f"q{i}"))
+    return picked.groupBy(*keys).agg(*aggs)

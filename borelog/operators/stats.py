@@ -5,16 +5,24 @@ aggregation before the shuffle, so a well holding a large share of the rows is
 folded on the map side), and only the small aggregated result is reshaped into
 one row per (well, curve) or one row per (well, statistic).
 
-Quartiles are exact (``percentile``: linear interpolation at position
-``(n-1)p``, as pandas and DuckDB's ``quantile_cont``); the exact aggregate keeps
-a group's distinct values, so ``curve_stats_approx`` offers ``percentile_approx``
-for wells too large for that.
+Quartiles are exact, by linear interpolation at position ``(n-1)p`` (as
+pandas and DuckDB's ``quantile_cont``), computed one of two ways:
+
+* ``quartiles="ranked"`` (the default for stored tables): ranks from a
+  range-partitioned sort (``ranking.group_quantiles``), so a well of any size
+  is spread over many tasks;
+* ``quartiles="grouped"``: Spark's ``percentile`` aggregate, which keeps a
+  group's distinct values in one task. Used for live views, where a well has at
+  most one row per depth inside the display window.
+
+``curve_stats_approx`` gives ``percentile_approx`` quartiles with bounded memory.
 """
 
 from pyspark.sql import DataFrame, functions as F
 
 from borelog.functions.readings import masked
 from borelog.functions.text import two_decimals
+from borelog.operators.ranking import group_quantiles
 from borelog.schema import CURVES, READINGS
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -22,31 +30,42 @@ REPORT_STATS = [("count", "n"), ("mean", "mean"), ("std", "std"), ("min", "min")
                 ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
 
 
-def _aggregates(c: str, approx_accuracy=None):
+def _aggregates(c: str, quartiles: str, approx_accuracy):
     x = F.col(c)
-    if approx_accuracy is None:
-        q = F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-    else:
-        q = F.percentile_approx(x, QUARTILES, approx_accuracy)
-    return [
+    out = [
         F.count(x).alias(f"{c}__n"),
         F.avg(x).alias(f"{c}__mean"),
         F.stddev_samp(x).alias(f"{c}__std"),
         F.min(x).alias(f"{c}__min"),
-        q.alias(f"{c}__q"),
         F.max(x).alias(f"{c}__max"),
     ]
+    if quartiles == "approx":
+        out.append(F.percentile_approx(x, QUARTILES, approx_accuracy).alias(f"{c}__q"))
+    elif quartiles == "grouped":
+        out.append(F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"{c}__q"))
+    return out
 
 
-def wide_stats(df: DataFrame, curves=CURVES, by=("well_id",), approx_accuracy=None,
-               mask: bool = True) -> DataFrame:
+def wide_stats(df: DataFrame, curves=CURVES, by=("well_id",), quartiles: str = "ranked",
+               mask: bool = True, approx_accuracy: int = 10000) -> DataFrame:
     """One row per group with ``<curve>__<stat>`` columns (quartiles as an array
     ``<curve>__q``). Missing values (NULL, and with ``mask`` the sentinel and NaN)
-    are skipped; a curve without values has n = 0 and NULL statistics."""
+    are skipped; a curve without values has n = 0 and NULL statistics.
+
+    ``quartiles`` is ``"ranked"``, ``"grouped"`` or ``"approx"`` (see above)."""
+    by = list(by)
     cols = [masked(c).alias(c) if mask else F.col(c) for c in curves]
     src = df.select(*by, *cols)
-    aggs = [a for c in curves for a in _aggregates(c, approx_accuracy)]
-    return src.groupBy(*by).agg(*aggs)
+    aggs = [a for c in curves for a in _aggregates(c, quartiles, approx_accuracy)]
+    wide = src.groupBy(*by).agg(*aggs)
+    if quartiles != "ranked":
+        return wide
+    long_df = src.unpivot(by, list(curves), "_curve", "_value")
+    q = group_quantiles(long_df, [*by, "_curve"], "_value", QUARTILES)
+    q = q.groupBy(*by).pivot("_curve", list(curves)).agg(
+        F.first(F.array("q0", "q1", "q2")))
+    q = q.select(*by, *[F.col(c).alias(f"{c}__q") for c in curves])
+    return wide.join(q, by, "left")
 
 
 def _long(wide: DataFrame, curves, by, with_std: bool = True) -> DataFrame:
@@ -70,16 +89,17 @@ def _long(wide: DataFrame, curves, by, with_std: bool = True) -> DataFrame:
     return wide.select(*by, F.inline(F.array(*entries)))
 
 
-def curve_stats(df: DataFrame, curves=CURVES, by=("well_id",), mask: bool = True) -> DataFrame:
+def curve_stats(df: DataFrame, curves=CURVES, by=("well_id",), mask: bool = True,
+                quartiles: str = "ranked") -> DataFrame:
     """One row per (group, curve): ``n, mean, std, min, q25, q50, q75, max``."""
-    return _long(wide_stats(df, curves, by, None, mask), curves, list(by))
+    return _long(wide_stats(df, curves, by, quartiles, mask), curves, list(by))
 
 
 def curve_stats_approx(df: DataFrame, curves=CURVES, by=("well_id",),
                        accuracy: int = 10000, mask: bool = True) -> DataFrame:
     """Like ``curve_stats`` without ``std``, quartiles from ``percentile_approx``
     (rank error about n / accuracy); count, mean, min and max stay exact."""
-    wide = wide_stats(df, curves, by, accuracy, mask)
+    wide = wide_stats(df, curves, by, "approx", mask, accuracy)
     return _long(wide, curves, list(by), with_std=False)
 
 

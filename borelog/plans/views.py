@@ -32,7 +32,7 @@ def porosity_saturation_profile(spark: SparkSession, data_dir: str) -> DataFrame
     rows = enrich_samples(rows).select(
         "well_id", "seq", "depth", masked("phi").alias("phi"), masked("sw").alias("sw"))
     view = V.dedup_depth(rows)
-    return S.curve_stats(view, DERIVED, mask=False)
+    return S.curve_stats(view, DERIVED, mask=False, quartiles="grouped")
 
 
 def curve_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def live_view_stats_report(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY)
     """The statistics panel for one day: every numeric column of the live view."""
     view = V.live_view(_day(samples(spark, data_dir), day))
     cols = CURVES + DERIVED
-    return S.stats_report(S.wide_stats(view, cols, mask=False), cols)
+    return S.stats_report(S.wide_stats(view, cols, quartiles="grouped", mask=False), cols)
 
 
 def depth_high_water(spark: SparkSession, data_dir: str) -> DataFrame:

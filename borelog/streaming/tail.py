@@ -84,7 +84,7 @@ class LiveTail:
             return
         view = (spark.read.schema(added.schema).parquet(self.view_out)
                 .join(touched, "well_id", "left_semi"))
-        stats = curve_stats(view, self.stats_columns, mask=False)
+        stats = curve_stats(view, self.stats_columns, mask=False, quartiles="grouped")
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("well_id").parquet(self.stats_out))
 
