@@ -42,18 +42,40 @@ def latest_cursors(cursors: DataFrame) -> DataFrame:
 
 def next_page(df: DataFrame, cursors: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """For each viewer cursor, the next ``limit`` rows of its well strictly deeper
-    than the cursor (NULL and NaN depths never); no cursor gives the first page."""
+    than the cursor (NULL and NaN depths never); no cursor gives the first page.
+
+    Samples are never copied once per session. Sessions without a cursor share
+    their well's first page (a per-well top-k). For the others, per-depth row
+    counts (one row per distinct depth of a well) give each session the depth
+    at which its page is full; only rows between its cursor and that depth are
+    joined to it and ranked."""
     cur = latest_cursors(cursors)
+    rows = df.select("well_id", "seq", "depth")
     d = F.col("depth")
-    rows = df.select("well_id", "seq", "depth").join(cur, "well_id")
-    eligible = F.col("cursor").isNull() | (d.isNotNull() & ~F.isnan(d) & (d > F.col("cursor")))
+
+    first = first_page(rows, None, limit).join(cur.where(F.col("cursor").isNull()), "well_id")
+    first = first.select("session_id", "well_id", "rank", "seq", "depth")
+
+    with_cursor = cur.where(F.col("cursor").isNotNull())
+    numeric = rows.where(d.isNotNull() & ~F.isnan(d))
+    counts = numeric.groupBy("well_id", "depth").agg(F.count(F.lit(1)).alias("_cnt"))
+    upto = Window.partitionBy("session_id", "well_id").orderBy("depth").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reach = (
+        counts.join(with_cursor, "well_id").where(d > F.col("cursor"))
+        .withColumn("_run", F.sum("_cnt").over(upto))
+        .where(F.col("_run") - F.col("_cnt") < limit)
+        .groupBy("session_id", "well_id", "cursor").agg(F.max("depth").alias("_last"))
+    )
     w = Window.partitionBy("session_id", "well_id").orderBy(*page_order())
-    return (
-        rows.where(eligible)
+    later = (
+        numeric.join(reach, "well_id")
+        .where((d > F.col("cursor")) & (d <= F.col("_last")))
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= limit)
         .select("session_id", "well_id", F.col("rank").cast("int"), "seq", "depth")
     )
+    return first.unionByName(later)
 
 
 def append_page(stored: DataFrame, page: DataFrame) -> DataFrame:

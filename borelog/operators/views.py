@@ -4,7 +4,7 @@ The live view is what the dashboard shows for a well: masked readings, one row
 per depth (the latest, i.e. highest ``seq``) inside the display window.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from borelog.functions.readings import masked_columns
 from borelog.operators.enrich import enrich_samples
@@ -25,14 +25,23 @@ def depth_window(df: DataFrame, lo: float = DEPTH_WINDOW[0], hi: float = DEPTH_W
     return df.where((d >= F.lit(float(lo))) & (d <= F.lit(float(hi))) & ~F.isnan(d))
 
 
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.BooleanType)
+
+
 def dedup_depth(df: DataFrame, keys=("well_id", "depth"), order: str = "seq") -> DataFrame:
     """One row per key, the one with the highest ``order``.
 
     A grouped ``max_by`` rather than a ranking window: the partial aggregate
     folds re-logged and replayed rows before the shuffle, and a key with many
     rows (all NULL depths of a well, say) never has to fit in one sort buffer.
-    Rows that tie on ``order`` are identical copies, so any of them is right."""
+    Rows that tie on ``order`` are identical copies, so any of them is right,
+    and taking each column's value at the highest ``order`` separately picks
+    the same row; with fixed-width columns that runs as a hash aggregate."""
     cols = df.columns
+    values = [c for c in cols if c not in keys]
+    if all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in values):
+        aggs = [(F.max(order) if c == order else F.max_by(c, order)).alias(c) for c in values]
+        return df.groupBy(*keys).agg(*aggs).select(*cols)
     return (
         df.groupBy(*keys)
         .agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))

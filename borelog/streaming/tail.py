@@ -13,7 +13,7 @@ well twice, the live view grows by appending each batch's passed rows, deduped
 by depth and cut to the window, and never has to be rewritten.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from borelog.operators.stats import curve_stats
 from borelog.operators.views import dedup_depth, depth_window, mask_sentinel
@@ -31,6 +31,12 @@ def tail_batch(rows: DataFrame, cursors: DataFrame):
     return with_depth.where(deeper), with_depth.where(~deeper)
 
 
+def view_bucket(buckets: int):
+    """The view's partition for a well: a hash bucket, so refreshing a few
+    wells reads only their buckets."""
+    return F.pmod(F.xxhash64("well_id"), F.lit(buckets)).cast("int")
+
+
 def advance(cursors: DataFrame, passed: DataFrame) -> DataFrame:
     tops = passed.groupBy("well_id").agg(F.max("depth").alias("_top"))
     return cursors.join(tops, "well_id", "full").select(
@@ -47,13 +53,14 @@ class LiveTail:
     def __init__(self, state_dir: str, tail_out: str = None, late_out: str = None,
                  view_out: str = None, stats_out: str = None, mask_columns=CURVES,
                  stats_columns=CURVES, lo: float = DEPTH_WINDOW[0], hi: float = DEPTH_WINDOW[1],
-                 prepare=None):
+                 prepare=None, view_buckets: int = 64):
         self.state = VersionedState(f"{state_dir}/cursors", CURSOR_SCHEMA)
         self.tail_out, self.late_out = tail_out, late_out
         self.view_out, self.stats_out = view_out, stats_out
         self.mask_columns, self.stats_columns = list(mask_columns), list(stats_columns)
         self.lo, self.hi = lo, hi
         self.prepare = prepare
+        self.view_buckets = view_buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -69,8 +76,9 @@ class LiveTail:
             if self.late_out:
                 write_batch(late.select(*cols, "cursor"), self.late_out, batch_id, ())
             if self.view_out:
-                added = dedup_depth(depth_window(passed.select(*cols), self.lo, self.hi)).persist()
-                write_batch(added, self.view_out, batch_id, ())
+                added = dedup_depth(depth_window(passed.select(*cols), self.lo, self.hi))
+                added = added.withColumn("bucket", view_bucket(self.view_buckets)).persist()
+                write_batch(added, self.view_out, batch_id, ("bucket",))
                 if self.stats_out:
                     self._refresh_stats(added, spark)
                 added.unpersist()
@@ -79,10 +87,15 @@ class LiveTail:
             rows.unpersist()
 
     def _refresh_stats(self, added: DataFrame, spark) -> None:
-        touched = added.select("well_id").distinct()
-        if touched.isEmpty():
+        """Recompute the statistics of the wells this batch added rows for,
+        reading only their buckets of the view."""
+        buckets = [r[0] for r in added.select("bucket").distinct().collect()]
+        if not buckets:
             return
-        view = (spark.read.schema(added.schema).parquet(self.view_out)
+        touched = added.select("well_id").distinct()
+        schema = T.StructType(added.schema.fields + [T.StructField("batch_id", T.IntegerType())])
+        view = (spark.read.schema(schema).parquet(self.view_out)
+                .where(F.col("bucket").isin(buckets))
                 .join(touched, "well_id", "left_semi"))
         stats = curve_stats(view, self.stats_columns, mask=False, quartiles="grouped")
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
