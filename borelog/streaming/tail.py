@@ -77,11 +77,15 @@ class LiveTail:
                 write_batch(late.select(*cols, "cursor"), self.late_out, batch_id, ())
             if self.view_out:
                 added = dedup_depth(depth_window(passed.select(*cols), self.lo, self.hi))
-                added = added.withColumn("bucket", view_bucket(self.view_buckets)).persist()
-                write_batch(added, self.view_out, batch_id, ("bucket",))
                 if self.stats_out:
+                    # Bucketed by well, so the refresh reads only touched buckets.
+                    added = (added.withColumn("bucket", view_bucket(self.view_buckets))
+                             .repartition("bucket").persist())
+                    write_batch(added, self.view_out, batch_id, ("bucket",))
                     self._refresh_stats(added, spark)
-                added.unpersist()
+                    added.unpersist()
+                else:
+                    write_batch(added, self.view_out, batch_id, ())
             self.state.write(advance(cursors, passed), batch_id)
         finally:
             rows.unpersist()

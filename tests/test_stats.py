@@ -90,3 +90,35 @@ def test_approx_quartiles_within_rank_error(spark, data_root):
             assert ranks, (k, q)
             target = p * (n - 1)
             assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranked_quartiles_equal_grouped(spark, data_root, folder):
+    import os
+
+    from tests.support import diff, spark_rows
+
+    df = spark.read.parquet(os.path.join(data_root, folder, "well_logs.parquet"))
+    ranked = spark_rows(curve_stats(df, CURVES, quartiles="ranked"))
+    grouped = spark_rows(curve_stats(df, CURVES, quartiles="grouped"))
+    assert diff(ranked, grouped) == ""
+
+
+def test_auto_switches_to_ranked_above_the_bound(spark):
+    from borelog.operators.stats import largest_group
+
+    df = rows(spark)
+    assert largest_group(df.select("well_id", "dgrc", "btcs"), ["dgrc", "btcs"], ["well_id"]) == 5
+    small = spark_rows_of(curve_stats(df, ["dgrc"], quartiles="auto"))
+    forced = spark_rows_of(wide_to_long(df))
+    assert small == forced
+
+
+def spark_rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def wide_to_long(df):
+    from borelog.operators.stats import _long
+
+    return _long(wide_stats(df, ["dgrc"], quartiles="auto", max_group_values=0), ["dgrc"], ["well_id"])
