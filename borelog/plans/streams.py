@@ -77,7 +77,7 @@ def topic_to_daily_tables(spark: SparkSession, data_dir: str, run_date=EXAMPLE_R
     absent); returns the enriched table."""
     work = work or fresh_dir(spark, "consumer")
     paths = tables.ensure_tables(spark, namespace, f"{work}/tables",
-                                 partition_by=("log_date", "batch_id"))
+                                 partition_by=("batch_id", "log_date"))
     q = start_consumer(topic_messages(spark, data_dir), run_date, paths["raw"], paths["enriched"],
                        f"{work}/checkpoint", DRAIN)
     run_to_end(q)

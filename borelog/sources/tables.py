@@ -17,7 +17,7 @@ def ensure_tables(spark: SparkSession, namespace: str, location: str,
                   partition_by=("log_date",)) -> dict:
     """Create the namespace and the raw and enriched tables if absent.
 
-    Tables a stream writes are partitioned by ``("log_date", "batch_id")``.
+    Tables a stream writes are partitioned by ``("batch_id", "log_date")``.
     Returns the table paths ``{"raw": ..., "enriched": ...}``."""
     paths = {"raw": f"{location}/{raw}", "enriched": f"{location}/{enriched}"}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
@@ -74,8 +74,9 @@ def overwrite_days(df: DataFrame, target: str, schema=ENRICHED_SCHEMA) -> None:
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by=("log_date",)) -> None:
     """Write one micro-batch so that writing it again replaces it: the rows go
-    to ``batch_id`` partitions that a dynamic overwrite swaps as a whole."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(target))
+    to the batch's own folder ``batch_id=N`` (partitioned inside by
+    ``partition_by``), which an overwrite replaces as a whole."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{target.rstrip('/')}/batch_id={int(batch_id)}")

@@ -15,6 +15,7 @@ from borelog.operators.enrich import enrich_samples
 from borelog.operators.messages import decode_messages
 from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA
 from borelog.sources.tables import write_batch
+from borelog.streaming.runner import run_together
 
 SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]
 ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
@@ -64,11 +65,11 @@ class DualSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SAMPLE_COLUMNS).persist()
         try:
-            write_batch(rows, self.raw, batch_id)
             enriched = enrich_samples(rows).select(*ENRICHED_COLUMNS)
-            write_batch(enriched, self.enriched, batch_id)
-            if self.then is not None:
-                self.then(enriched, batch_id)
+            then = None if self.then is None else (lambda: self.then(enriched, batch_id))
+            run_together(lambda: write_batch(rows, self.raw, batch_id),
+                         lambda: write_batch(enriched, self.enriched, batch_id),
+                         then)
         finally:
             rows.unpersist()
 

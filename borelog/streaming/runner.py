@@ -35,3 +35,18 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_together(*actions) -> None:
+    """Run independent Spark actions (closures) as concurrent jobs and wait
+    for all of them; the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = [a for a in actions if a is not None]
+    if len(actions) <= 1:
+        for a in actions:
+            a()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()

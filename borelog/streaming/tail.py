@@ -19,6 +19,7 @@ from borelog.operators.stats import curve_stats
 from borelog.operators.views import dedup_depth, depth_window, mask_sentinel
 from borelog.schema import CURVES, DEPTH_WINDOW
 from borelog.sources.tables import write_batch
+from borelog.streaming.runner import run_together
 from borelog.streaming.state import VersionedState
 
 CURSOR_SCHEMA = "well_id string, cursor double"
@@ -38,9 +39,9 @@ def view_bucket(buckets: int):
 
 
 def advance(cursors: DataFrame, passed: DataFrame) -> DataFrame:
-    tops = passed.groupBy("well_id").agg(F.max("depth").alias("_top"))
-    return cursors.join(tops, "well_id", "full").select(
-        "well_id", F.greatest(F.col("cursor"), F.col("_top")).alias("cursor"))
+    """Each well's cursor moved to its deepest passed depth (one aggregate)."""
+    moved = cursors.unionByName(passed.select("well_id", F.col("depth").alias("cursor")))
+    return moved.groupBy("well_id").agg(F.max("cursor").alias("cursor"))
 
 
 class LiveTail:
@@ -71,25 +72,31 @@ class LiveTail:
             cursors = self.state.before(spark, batch_id)
             passed, late = tail_batch(rows, cursors)
             cols = rows.columns
+            writes = [lambda: self.state.write(advance(cursors, passed), batch_id)]
             if self.tail_out:
-                write_batch(passed.select(*cols), self.tail_out, batch_id, ())
+                writes.append(lambda: write_batch(passed.select(*cols), self.tail_out, batch_id, ()))
             if self.late_out:
-                write_batch(late.select(*cols, "cursor"), self.late_out, batch_id, ())
+                writes.append(lambda: write_batch(late.select(*cols, "cursor"), self.late_out, batch_id, ()))
             if self.view_out:
-                added = dedup_depth(depth_window(passed.select(*cols), self.lo, self.hi))
-                if self.stats_out:
-                    # Bucketed by well, so the refresh reads only touched buckets.
-                    added = (added.withColumn("bucket", view_bucket(self.view_buckets))
-                             .repartition("bucket").persist())
-                    write_batch(added, self.view_out, batch_id, ("bucket",))
-                    self._refresh_stats(added, spark)
-                    added.unpersist()
-                else:
-                    write_batch(added, self.view_out, batch_id, ())
-            self.state.write(advance(cursors, passed), batch_id)
+                writes.append(lambda: self._write_view(passed.select(*cols), batch_id, spark))
+            run_together(*writes)
         finally:
             rows.unpersist()
 
+    def _write_view(self, passed: DataFrame, batch_id: int, spark) -> None:
+        added = dedup_depth(depth_window(passed, self.lo, self.hi))
+        if not self.stats_out:
+            write_batch(added, self.view_out, batch_id, ())
+            return
+        # Bucketed by well, so the refresh reads only touched buckets.
+        added = (added.withColumn("bucket", view_bucket(self.view_buckets))
+                 .repartition("bucket").persist())
+        try:
+            write_batch(added, self.view_out, batch_id, ("bucket",))
+            self._refresh_stats(added, spark)
+        finally:
+            added.unpersist()
+
     def _refresh_stats(self, added: DataFrame, spark) -> None:
         """Recompute the statistics of the wells this batch added rows for,
         reading only their buckets of the view."""
