@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from borelog.operators import las as L
 from borelog.plans import load
 from borelog.schema import CURVES
-from borelog.sources import tables, topic
+from borelog.sources import topic
 from borelog.workspace import fresh_dir
 
 

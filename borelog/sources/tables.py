@@ -56,7 +56,9 @@ def append_enriched(df: DataFrame, target: str) -> None:
 
 
 def read_table(spark: SparkSession, target: str, schema=SAMPLE_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
+    """A daily table with its columns in schema order (Spark puts partition
+    columns last when it reads a partitioned folder)."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def scan_daily(spark: SparkSession, target: str, day, schema=SAMPLE_SCHEMA) -> DataFrame:

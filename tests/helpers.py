@@ -1,7 +1,5 @@
 """Small DataFrame builders for tests."""
 
-from pyspark.sql import functions as F
-
 from borelog.schema import CURVES, LAS_LINE_SCHEMA, SAMPLE_SCHEMA
 
 
