@@ -39,15 +39,13 @@ def track_series(view: DataFrame, catalog: DataFrame, by=("well_id",)) -> DataFr
     cat = catalog.select("curve", "track", "scale", "lo", "hi", "overlay")
     curves = [c for c in READINGS if c in view.columns]
     long_df = unpivot_curves(view, [*by, "depth"], curves, mask=False)
-    present = (
-        long_df.groupBy(*by, "curve")
-        .agg(F.count("value").alias("_n"))
-        .where("_n > 0")
-        .select(*by, "curve")
-    )
+    # Readings per (well, curve) over the view itself: one row per depth of
+    # the window, so the group stays small and the view is computed once.
+    n = F.count("value").over(Window.partitionBy(*by, "curve"))
     return (
         long_df.join(F.broadcast(cat), "curve")
-        .join(present, [*by, "curve"], "left_semi")
+        .withColumn("_n", n)
+        .where(F.col("_n") > 0)
         .select(*by, "curve", "track", "scale", "lo", "hi", "overlay", "depth", "value")
     )
 
