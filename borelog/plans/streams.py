@@ -14,7 +14,7 @@ from borelog.schema import SAMPLE_TOPIC, TOPIC_SCHEMA
 from borelog.sources import tables
 from borelog.streaming import consumer as C
 from borelog.streaming.runner import run_to_end, start_foreach, start_sink
-from borelog.workspace import fresh_dir
+from borelog.workspace import fresh_dir, fresh_name
 
 DRAIN = {"availableNow": True}
 
@@ -72,10 +72,13 @@ def start_consumer(messages: DataFrame, run_date, raw: str, enriched: str, check
 
 
 def topic_to_daily_tables(spark: SparkSession, data_dir: str, run_date=EXAMPLE_RUN_DATE,
-                          work: str = None, namespace: str = "wells") -> DataFrame:
+                          work: str = None, namespace: str = None) -> DataFrame:
     """Consume the topic into the raw and enriched daily tables (created if
-    absent); returns the enriched table."""
-    work = work or fresh_dir(spark, "consumer")
+    absent); returns the enriched table. Without ``work`` the tables live in a
+    fresh folder under a namespace of their own."""
+    if work is None:
+        work, namespace = fresh_dir(spark, "consumer"), namespace or fresh_name("wells")
+    namespace = namespace or "wells"
     paths = tables.ensure_tables(spark, namespace, f"{work}/tables",
                                  partition_by=("batch_id", "log_date"))
     q = start_consumer(topic_messages(spark, data_dir), run_date, paths["raw"], paths["enriched"],

@@ -22,6 +22,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/borelog/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_name(prefix: str) -> str:
+    """A catalog name no earlier run used, for tables kept in a fresh folder."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
