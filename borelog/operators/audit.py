@@ -154,3 +154,38 @@ def message_counts(messages: DataFrame, sentinel: float = SENTINEL) -> DataFrame
             F.count_if(F.col("_depth").isNotNull() & (F.col("_depth") != sentinel)).alias("with_depth"),
         )
     )
+
+
+def depth_step_audit(df: DataFrame, decimals: int = 2, gap_factor: float = 1.5) -> DataFrame:
+    """Per well, how regularly it was logged in depth.
+
+    Over the well's distinct (masked) depths: ``step`` is the most frequent
+    spacing between consecutive depths (rounded to ``decimals``, which absorbs
+    the 32-bit rounding of stored depths; the smaller on ties), ``expected`` the depths a regular log at that step would hold
+    from ``min_depth`` to ``max_depth``, ``missing`` how many of them are
+    absent, and ``gaps`` how many spacings exceed ``gap_factor`` steps.
+
+    The ordered pass runs over one row per distinct depth of a well; the
+    spacings are then reduced to a small histogram per well."""
+    from pyspark.sql import Window
+
+    depths = (df.select("well_id", masked("depth").alias("depth"))
+              .where(F.col("depth").isNotNull())
+              .groupBy("well_id", "depth").agg(F.count(F.lit(1)).alias("_rows")))
+    w = Window.partitionBy("well_id").orderBy("depth")
+    spacing = depths.withColumn("_gap", F.round(F.col("depth") - F.lag("depth").over(w), decimals))
+    hist = (spacing.where(F.col("_gap").isNotNull())
+            .groupBy("well_id", "_gap").agg(F.count(F.lit(1)).alias("_n")))
+    per_well = depths.groupBy("well_id").agg(
+        F.count(F.lit(1)).alias("depths"), F.min("depth").alias("min_depth"), F.max("depth").alias("max_depth"))
+    step = hist.groupBy("well_id").agg(
+        F.max_by("_gap", F.struct(F.col("_n"), -F.col("_gap"))).alias("step"))
+    gaps = (hist.join(step, "well_id")
+            .groupBy("well_id")
+            .agg(F.sum(F.when(F.col("_gap") > F.col("step") * gap_factor, F.col("_n")).otherwise(0)).alias("gaps")))
+    expected = (F.round((F.col("max_depth") - F.col("min_depth")) / F.col("step")) + 1).cast("long")
+    return (per_well.join(step, "well_id", "left").join(gaps, "well_id", "left")
+            .select("well_id", "depths", "min_depth", "max_depth", "step",
+                    expected.alias("expected"),
+                    (expected - F.col("depths")).alias("missing"),
+                    F.col("gaps").cast("long").alias("gaps")))

@@ -38,3 +38,8 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = Non
     quarantine = quarantine or fresh_dir(spark, "message_quarantine")
     A.message_quarantine(load(spark, data_dir, "log_messages")).write.mode("append").parquet(quarantine)
     return spark.read.parquet(quarantine)
+
+
+def depth_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: logged depth step, expected and missing depths, coverage breaks."""
+    return A.depth_step_audit(samples(spark, data_dir))
