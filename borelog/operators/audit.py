@@ -87,10 +87,9 @@ def late_sample_report(df: DataFrame) -> DataFrame:
     rows = (
         df.select("well_id", "seq", "log_date", masked("depth").alias("depth"))
         .where(F.col("depth").isNotNull())
-        .dropDuplicates(["well_id", "seq"])
     )
     return (
-        prior_max(rows, ["well_id"], "seq", "depth", out="high_water")
+        prior_max(rows, ["well_id"], "seq", "depth", out="high_water", distinct=True)
         .where(F.col("depth") <= F.col("high_water"))
         .select("well_id", "seq", "log_date", "depth", "high_water")
     )

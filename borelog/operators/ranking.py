@@ -39,19 +39,26 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
 
 
 def prior_max(df: DataFrame, by, order: str, value: str, out: str = "prior_max",
-              block_size: int = 1 << 20) -> DataFrame:
+              block_size: int = 1 << 20, distinct: bool = False) -> DataFrame:
     """All rows plus ``out``: the maximum of ``value`` over rows of the same
     ``by`` group with a smaller ``order`` (NULL when there are none).
 
-    ``order`` must be an integral key unique within a group."""
+    ``order`` must be integral and, within a group, unique — or rows sharing
+    it must be identical copies and ``distinct`` set, which keeps one of them.
+    Rows are partitioned once by (group, block); the copy removal and the
+    in-block window both reuse that partitioning. Block maxima come from the
+    rows as given, since copies never change a maximum."""
     by = list(by)
     d = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
     blocks = d.groupBy(*by, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*by, "_blk", F.max("_bmax").over(earlier).alias("_carry"))
+    rows = d.repartition(*by, "_blk")
+    if distinct:
+        rows = rows.dropDuplicates([*by, "_blk", order])
     inside = Window.partitionBy(*by, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        d.join(carry, [*by, "_blk"], "left")
+        rows.join(carry, [*by, "_blk"], "left")
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inside)))
         .drop("_blk", "_carry")
     )
