@@ -61,22 +61,20 @@ def well_summary(df: DataFrame, readings=READINGS) -> DataFrame:
 
 def sample_duplicate_audit(df: DataFrame) -> DataFrame:
     """Per well: rows, replayed rows, depths logged under two or more distinct
-    ``seq``, and the most distinct ``seq`` at one such depth (0 when none)."""
-    per_well = df.groupBy("well_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("seq").alias("_seqs"))
-    per_depth = (
-        df.select("well_id", masked("depth").alias("depth"), "seq")
-        .where(F.col("depth").isNotNull())
-        .groupBy("well_id", "depth")
-        .agg(F.count_distinct("seq").alias("_copies"))
-        .where(F.col("_copies") >= 2)
-        .groupBy("well_id")
-        .agg(F.count(F.lit(1)).alias("relogged_depths"), F.max("_copies").alias("max_copies"))
-    )
-    return per_well.join(per_depth, "well_id", "left").select(
-        "well_id", "rows", (F.col("rows") - F.col("_seqs")).alias("replayed"),
-        F.coalesce("relogged_depths", F.lit(0)).cast("long").alias("relogged_depths"),
-        F.coalesce("max_copies", F.lit(0)).cast("long").alias("max_copies"),
+    ``seq``, and the most distinct ``seq`` at one such depth (0 when none).
+
+    One pass: rows fold to one row per (well, seq, depth) with its copy count
+    (copies share their depth), then per (well, depth), then per well."""
+    per_seq = (df.select("well_id", "seq", masked("depth").alias("depth"))
+               .groupBy("well_id", "seq", "depth").agg(F.count(F.lit(1)).alias("_copies")))
+    per_depth = per_seq.groupBy("well_id", "depth").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_seqs"))
+    relogged = F.col("depth").isNotNull() & (F.col("_seqs") >= 2)
+    return per_depth.groupBy("well_id").agg(
+        F.sum("_rows").alias("rows"),
+        (F.sum("_rows") - F.sum("_seqs")).alias("replayed"),
+        F.count_if(relogged).alias("relogged_depths"),
+        F.coalesce(F.max(F.when(relogged, F.col("_seqs"))), F.lit(0)).cast("long").alias("max_copies"),
     )
 
 
@@ -160,31 +158,35 @@ def depth_step_audit(df: DataFrame, decimals: int = 2, gap_factor: float = 1.5)
 
     Over the well's distinct (masked) depths: ``step`` is the most frequent
     spacing between consecutive depths (rounded to ``decimals``, which absorbs
-    the 32-bit rounding of stored depths; the smaller on ties), ``expected`` the depths a regular log at that step would hold
-    from ``min_depth`` to ``max_depth``, ``missing`` how many of them are
-    absent, and ``gaps`` how many spacings exceed ``gap_factor`` steps.
-
-    The ordered pass runs over one row per distinct depth of a well; the
-    spacings are then reduced to a small histogram per well."""
+    the 32-bit rounding of stored depths; the smaller on ties), ``expected``
+    the depths a regular log at that step would hold from ``min_depth`` to
+    ``max_depth``, ``missing`` how many of them are absent, and ``gaps`` how
+    many spacings exceed ``gap_factor`` steps.
+
+    The ordered pass runs over one row per distinct depth of a well; it folds
+    into a small histogram of spacings per well (carrying the depth extent),
+    from which everything else is read."""
     from pyspark.sql import Window
 
     depths = (df.select("well_id", masked("depth").alias("depth"))
               .where(F.col("depth").isNotNull())
-              .groupBy("well_id", "depth").agg(F.count(F.lit(1)).alias("_rows")))
+              .distinct())
     w = Window.partitionBy("well_id").orderBy("depth")
     spacing = depths.withColumn("_gap", F.round(F.col("depth") - F.lag("depth").over(w), decimals))
-    hist = (spacing.where(F.col("_gap").isNotNull())
-            .groupBy("well_id", "_gap").agg(F.count(F.lit(1)).alias("_n")))
-    per_well = depths.groupBy("well_id").agg(
-        F.count(F.lit(1)).alias("depths"), F.min("depth").alias("min_depth"), F.max("depth").alias("max_depth"))
-    step = hist.groupBy("well_id").agg(
-        F.max_by("_gap", F.struct(F.col("_n"), -F.col("_gap"))).alias("step"))
-    gaps = (hist.join(step, "well_id")
-            .groupBy("well_id")
-            .agg(F.sum(F.when(F.col("_gap") > F.col("step") * gap_factor, F.col("_n")).otherwise(0)).alias("gaps")))
+    hist = spacing.groupBy("well_id", "_gap").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("depth").alias("_lo"), F.max("depth").alias("_hi"))
+    spaced = F.col("_gap").isNotNull()
+    per_well = Window.partitionBy("well_id")
+    hist = hist.withColumn("_step", F.max(F.when(spaced, F.struct(F.col("_n"), -F.col("_gap")))).over(per_well))
+    step = -F.col("_step")["col2"]
+    out = hist.groupBy("well_id").agg(
+        F.sum("_n").alias("depths"), F.min("_lo").alias("min_depth"), F.max("_hi").alias("max_depth"),
+        F.first(step).alias("step"),
+        F.sum(F.when(spaced & (F.col("_gap") > step * gap_factor), F.col("_n")).otherwise(0)).alias("gaps"),
+    )
     expected = (F.round((F.col("max_depth") - F.col("min_depth")) / F.col("step")) + 1).cast("long")
-    return (per_well.join(step, "well_id", "left").join(gaps, "well_id", "left")
-            .select("well_id", "depths", "min_depth", "max_depth", "step",
-                    expected.alias("expected"),
-                    (expected - F.col("depths")).alias("missing"),
-                    F.col("gaps").cast("long").alias("gaps")))
+    return out.select(
+        "well_id", "depths", "min_depth", "max_depth", "step",
+        expected.alias("expected"), (expected - F.col("depths")).alias("missing"),
+        F.when(F.col("step").isNotNull(), F.col("gaps")).cast("long").alias("gaps"),
+    )
