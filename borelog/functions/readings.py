@@ -52,3 +52,9 @@ def masked(c, sentinel: float = SENTINEL) -> Column:
 def masked_columns(names, sentinel: float = SENTINEL) -> dict:
     """``{name: masked(name)}`` for ``DataFrame.withColumns``."""
     return {n: masked(n, sentinel) for n in names}
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
