@@ -2,18 +2,21 @@
 
 Version ``v=N`` holds the state after micro-batch ``N``. A batch reads the
 newest version older than itself and writes its own, so a replayed batch sees
-the same state as its first attempt and simply rewrites its version.
+the same state as its first attempt and simply rewrites its version. Once
+version ``N`` is written, batch ``N`` can no longer be replayed against an
+older one, so versions below ``N - 1`` that this object wrote are removed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borelog.workspace import list_names
+from borelog.workspace import delete_path, list_names
 
 
 class VersionedState:
     def __init__(self, path: str, schema: str):
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written = []
 
     def _versions(self, spark: SparkSession):
         out = []
@@ -32,4 +35,11 @@ class VersionedState:
         return self.before(spark, 1 << 62)
 
     def write(self, state: DataFrame, batch_id: int) -> None:
-        state.write.mode("overwrite").parquet(f"{self.path}/v={int(batch_id)}")
+        batch_id = int(batch_id)
+        state.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        spark = state.sparkSession
+        for old in [v for v in self._written if v < batch_id - 1]:
+            delete_path(spark, f"{self.path}/v={old}")
+            self._written.remove(old)

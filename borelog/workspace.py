@@ -44,3 +44,9 @@ def list_names(spark: SparkSession, path: str):
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -72,6 +72,7 @@ def test_tail_view_and_late_rows(spark, tmp_path):
     assert late == {(6, 8000.0), (7, 8000.0)}
     cursor = LiveTail(f"{work}/state").state.latest(spark).first()
     assert cursor["cursor"] == 11000.5
+    assert sorted(os.listdir(f"{work}/state/cursors")) == ["v=2", "v=3"]
     stats = {r["curve"]: r for r in spark.read.parquet(f"{work}/stats_out").collect()}
     assert stats["depth"]["n"] == 3 and stats["depth"]["max"] == 11000.0
 
