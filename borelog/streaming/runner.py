@@ -39,14 +39,29 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def run_together(*actions) -> None:
     """Run independent Spark actions (closures) as concurrent jobs and wait
-    for all of them; the first failure is raised."""
-    from concurrent.futures import ThreadPoolExecutor
+    for all of them; the first failure is raised. The threads inherit the
+    caller's job properties, so stopping a query cancels their jobs too."""
+    from pyspark import InheritableThread
 
     actions = [a for a in actions if a is not None]
     if len(actions) <= 1:
         for a in actions:
             a()
         return
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        for f in [pool.submit(a) for a in actions]:
-            f.result()
+    errors = []
+
+    def guarded(action):
+        def run():
+            try:
+                action()
+            except BaseException as e:
+                errors.append(e)
+        return run
+
+    threads = [InheritableThread(target=guarded(a)) for a in actions]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
