@@ -31,12 +31,25 @@ def message_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.message_retry_audit(load(spark, data_dir, "log_messages"))
 
 
-def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = None) -> DataFrame:
-    """Failing messages, written to a quarantine table and read back."""
+def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = None,
+                       passed: str = None) -> DataFrame:
+    """Split the messages: failing ones (with the reason) go to a quarantine
+    table, the others, unchanged, to a table of clean messages that the
+    sample tables are fed from. Returns the quarantine table."""
+    from borelog.streaming.runner import run_together
     from borelog.workspace import fresh_dir
 
     quarantine = quarantine or fresh_dir(spark, "message_quarantine")
-    A.message_quarantine(load(spark, data_dir, "log_messages")).write.mode("append").parquet(quarantine)
+    passed = passed or fresh_dir(spark, "clean_messages")
+    tagged = A.distinct_messages(load(spark, data_dir, "log_messages")).withColumn(
+        "reason", A.quarantine_reason()).persist()
+    try:
+        bad = tagged.where("reason IS NOT NULL").select("partition", "offset", "key", "value", "reason")
+        good = tagged.where("reason IS NULL").drop("reason")
+        run_together(lambda: bad.write.mode("append").parquet(quarantine),
+                     lambda: good.write.mode("append").parquet(passed))
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(quarantine)
 
 

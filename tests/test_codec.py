@@ -116,3 +116,18 @@ def test_encode_round_trip(spark, data_root):
 def test_is_json_object_never_null(spark):
     df = spark.createDataFrame([(None,), (b"{}",), (b"{",)], "value binary")
     assert [r[0] for r in df.select(is_json_object(F.col("value"))).collect()] == [False, True, False]
+
+
+def test_quarantine_split_covers_every_message_once(spark, data_root, scratch):
+    from borelog.plans.audits import message_quarantine as job
+
+    folder = os.path.join(data_root, "odd")
+    clean = scratch("clean")
+    bad = job(spark, folder, passed=clean)
+    good = spark.read.parquet(clean)
+    msgs = spark.read.parquet(os.path.join(folder, "log_messages.parquet")).dropDuplicates(["partition", "offset"])
+    def pos(df):
+        return {(r["partition"], r["offset"]) for r in df.select("partition", "offset").collect()}
+
+    assert pos(bad) | pos(good) == pos(msgs) and not (pos(bad) & pos(good))
+    assert good.columns == msgs.columns
