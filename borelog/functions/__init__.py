@@ -1,8 +1,8 @@
-"""Column expressions: everything here returns a ``Column`` and runs inside
-whole-stage code generation; nothing here triggers a job."""
+"""Column expressions: everything here returns a ``Column`` built from Spark's
+own JVM functions (no Python runs per row), and nothing here triggers a job."""
 
 from borelog.functions.readings import (
-    valid_reading, porosity, water_saturation, is_singular, masked, masked_columns,
+    valid_reading, porosity, water_saturation, is_singular, masked, masked_columns, utc_date,
 )
 from borelog.functions.las import (
     WHITESPACE, strip_text, las_tokenize, is_las_number, las_number, is_marker_line,
@@ -13,7 +13,7 @@ from borelog.functions.text import two_decimals, shortest_double_text
 
 __all__ = [
     "valid_reading", "porosity", "water_saturation", "is_singular", "masked",
-    "masked_columns", "WHITESPACE", "strip_text", "las_tokenize", "is_las_number",
+    "masked_columns", "utc_date", "WHITESPACE", "strip_text", "las_tokenize", "is_las_number",
     "las_number", "is_marker_line", "is_sample_line", "is_candidate_line", "json_encode",
     "json_decode_struct", "is_json_object", "two_decimals", "shortest_double_text",
 ]
