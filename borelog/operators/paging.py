@@ -98,17 +98,22 @@ _OPS = {
 
 
 def condition(df: DataFrame, column: str, op: str, literal):
-    """One user condition as a predicate; NULL and NaN fail every condition."""
+    """One user condition as a filter predicate: NULL and NaN values fail it
+    (a filter drops rows whose predicate is NULL). Plain comparisons on the
+    stored column, so Spark pushes them into the Parquet scan."""
     c = F.col(column)
     dtype = df.schema[column].dataType
     if op == "contains":
-        return F.coalesce(c.cast("string").contains(str(literal)), F.lit(False))
+        text = c if isinstance(dtype, T.StringType) else c.cast("string")
+        return c.isNotNull() & text.contains(str(literal))
     if op not in _OPS:
         raise ValueError(f"unknown operator {op!r}")
     if isinstance(dtype, T.NumericType):
-        x = c.cast("double")
-        return F.coalesce(~F.isnan(x) & _OPS[op](x, F.lit(float(literal))), F.lit(False))
-    return F.coalesce(_OPS[op](c, F.lit(literal)), F.lit(False))
+        value = F.lit(float(literal)).cast(dtype) if isinstance(dtype, (T.FloatType, T.DoubleType)) \
+            else F.lit(float(literal))
+        x = c if isinstance(dtype, (T.FloatType, T.DoubleType)) else c.cast("double")
+        return x.isNotNull() & ~F.isnan(x) & _OPS[op](x, value)
+    return c.isNotNull() & _OPS[op](c, F.lit(literal))
 
 
 def filter_table(df: DataFrame, conditions) -> DataFrame:
