@@ -8,26 +8,32 @@ from borelog.plans.samples import samples
 
 
 def raw_enriched_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and day: raw, singular, enriched and all-NULL row counts."""
     return A.raw_enriched_reconcile(samples(spark, data_dir))
 
 
 def daily_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: rows, wells, replayed rows and rows without a usable depth."""
     return A.daily_ingest_volume(samples(spark, data_dir))
 
 
 def well_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: rows, distinct depths, depth range, dates and curves carrying data."""
     return A.well_summary(samples(spark, data_dir))
 
 
 def sample_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: replayed rows and depths logged more than once."""
     return A.sample_duplicate_audit(samples(spark, data_dir))
 
 
 def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples arriving no deeper than their well already reached."""
     return A.late_sample_report(samples(spark, data_dir))
 
 
 def message_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent more than once under different offsets."""
     return A.message_retry_audit(load(spark, data_dir, "log_messages"))
 
 

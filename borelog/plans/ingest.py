@@ -10,27 +10,33 @@ from borelog.workspace import fresh_dir
 
 
 def las_data_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each LAS file's data-section lines: after the first ``~A`` line, or all lines without one."""
     return L.las_data_section(load(spark, data_dir, "las_lines"))
 
 
 def las_drop_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every LAS line stripped of surrounding white space, blank and ``#`` lines left out."""
     return L.las_drop_comments(load(spark, data_dir, "las_lines"))
 
 
 def las_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every LAS line split into tokens at runs of white space, with the token count."""
     return L.las_tokens(load(spark, data_dir, "las_lines")).withColumn(
         "n_tokens", F.col("n_tokens").cast("int"))
 
 
 def las_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate data lines that are samples: at least 14 tokens, all numeric."""
     return L.las_valid_rows(load(spark, data_dir, "las_lines"))
 
 
 def las_bind_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 14 numbers of each sample line named as the curves, as doubles."""
     return L.las_bind_curves(load(spark, data_dir, "las_lines"))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per LAS file: candidate data lines and the samples accepted from them."""
     return L.ingest_counts(load(spark, data_dir, "las_lines"))
 
 

@@ -36,18 +36,22 @@ def porosity_saturation_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def curve_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and curve: whether any usable reading exists."""
     return S.curve_presence(samples(spark, data_dir))
 
 
 def curve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and curve: count, mean, std, min, exact quartiles and max of the masked readings."""
     return S.curve_stats(samples(spark, data_dir), CURVES)
 
 
 def curve_stats_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per well and curve: exact count, mean, min and max with approximate quartiles."""
     return S.curve_stats_approx(samples(spark, data_dir), CURVES, accuracy=accuracy)
 
 
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: the curve statistics as one two-decimal text row per statistic."""
     return S.stats_report(S.wide_stats(samples(spark, data_dir), CURVES), CURVES)
 
 
@@ -59,6 +63,7 @@ def live_view_stats_report(spark: SparkSession, data_dir: str, day=EXAMPLE_DAY)
 
 
 def depth_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well, the deepest usable depth before any window."""
     return S.depth_high_water(samples(spark, data_dir))
 
 
@@ -68,21 +73,26 @@ def plain_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and curve of the live view: unbroken runs of readings in depth order."""
     return C.curve_segments(plain_view(spark, data_dir))
 
 
 def curve_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and curve of the live view: runs of missing readings between two readings."""
     return C.curve_gap_runs(plain_view(spark, data_dir))
 
 
 def track_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plot-ready depth-value series per well and catalog curve, with track and axis."""
     return C.track_series(plain_view(spark, data_dir), load(spark, data_dir, "curve_catalog"))
 
 
 def label_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its curve's description and unit from the catalog."""
     long_df = C.unpivot_curves(samples(spark, data_dir), ["well_id", "seq", "depth"])
     return C.label_curves(long_df, load(spark, data_dir, "curve_catalog"))
 
 
 def curve_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's header parameters with the value as text."""
     return C.curve_header(load(spark, data_dir, "well_headers"))
