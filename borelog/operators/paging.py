@@ -45,10 +45,11 @@ def next_page(df: DataFrame, cursors: DataFrame, limit: int = PAGE_SIZE) -> Data
     than the cursor (NULL and NaN depths never); no cursor gives the first page.
 
     Samples are never copied once per session. Sessions without a cursor share
-    their well's first page (a per-well top-k). For the others, per-depth row
-    counts (one row per distinct depth of a well) give each session the depth
-    at which its page is full; only rows between its cursor and that depth are
-    joined to it and ranked."""
+    their well's first page (a per-well top-k). For the others, a running
+    count of rows over each well's distinct depths tells, by two as-of
+    lookups, how many rows lie at or above the cursor and at which depth
+    ``limit`` more have been reached; only rows between the cursor and that
+    depth are joined to the session and ranked."""
     cur = latest_cursors(cursors)
     rows = df.select("well_id", "seq", "depth")
     d = F.col("depth")
@@ -56,17 +57,8 @@ def next_page(df: DataFrame, cursors: DataFrame, limit: int = PAGE_SIZE) -> Data
     first = first_page(rows, None, limit).join(cur.where(F.col("cursor").isNull()), "well_id")
     first = first.select("session_id", "well_id", "rank", "seq", "depth")
 
-    with_cursor = cur.where(F.col("cursor").isNotNull())
     numeric = rows.where(d.isNotNull() & ~F.isnan(d))
-    counts = numeric.groupBy("well_id", "depth").agg(F.count(F.lit(1)).alias("_cnt"))
-    upto = Window.partitionBy("session_id", "well_id").orderBy("depth").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    reach = (
-        counts.join(with_cursor, "well_id").where(d > F.col("cursor"))
-        .withColumn("_run", F.sum("_cnt").over(upto))
-        .where(F.col("_run") - F.col("_cnt") < limit)
-        .groupBy("session_id", "well_id", "cursor").agg(F.max("depth").alias("_last"))
-    )
+    reach = page_ends(numeric, cur.where(F.col("cursor").isNotNull()), limit)
     w = Window.partitionBy("session_id", "well_id").orderBy(*page_order())
     later = (
         numeric.join(reach, "well_id")
@@ -78,6 +70,45 @@ def next_page(df: DataFrame, cursors: DataFrame, limit: int = PAGE_SIZE) -> Data
     return first.unionByName(later)
 
 
+def page_ends(rows: DataFrame, cursors: DataFrame, limit: int) -> DataFrame:
+    """Per (session, well) with a cursor: ``cursor`` and ``_last``, the depth at
+    which the page of ``limit`` rows deeper than the cursor is full (the
+    deepest depth when fewer rows remain).
+
+    ``_cum`` counts rows at or above each distinct depth of a well. The first
+    lookup reads it at the cursor (rows not deeper than the cursor); the
+    second finds the first depth where it reaches that plus ``limit``. Both
+    are windows over one well's distinct depths interleaved with its
+    sessions, so no depth is paired with every session."""
+    counts = rows.groupBy("well_id", "depth").agg(F.count(F.lit(1)).alias("_cnt"))
+    upto = Window.partitionBy("well_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.select("well_id", "depth", F.sum("_cnt").over(upto).alias("_cum"))
+
+    none = F.lit(None)
+    at_cursor = cum.select(
+        "well_id", F.col("depth").alias("_key"), F.lit(0).alias("_kind"), "_cum",
+        none.cast("long").alias("session_id"), none.cast("double").alias("cursor"),
+    ).unionByName(cursors.select(
+        "well_id", F.col("cursor").alias("_key"), F.lit(1).alias("_kind"), none.cast("long").alias("_cum"),
+        "session_id", "cursor"))
+    before = Window.partitionBy("well_id").orderBy("_key", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    sessions = (at_cursor.withColumn("_base", F.coalesce(F.last("_cum", ignorenulls=True).over(before), F.lit(0)))
+                .where(F.col("_kind") == 1)
+                .select("well_id", "session_id", "cursor", (F.col("_base") + F.lit(limit)).alias("_target")))
+
+    at_target = cum.select(
+        "well_id", F.col("_cum").alias("_key"), F.lit(1).alias("_kind"), "depth",
+        none.cast("long").alias("session_id"), none.cast("double").alias("cursor"),
+    ).unionByName(sessions.select(
+        "well_id", F.col("_target").alias("_key"), F.lit(0).alias("_kind"), none.cast("double").alias("depth"),
+        "session_id", "cursor"))
+    after = Window.partitionBy("well_id").orderBy("_key", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    return (at_target.withColumn("_end", F.first("depth", ignorenulls=True).over(after))
+            .where(F.col("_kind") == 0)
+            .select("well_id", "session_id", "cursor",
+                    F.coalesce(F.col("_end"), F.lit(float("inf"))).alias("_last")))
+
+
 def append_page(stored: DataFrame, page: DataFrame) -> DataFrame:
     """The accumulated rows followed by a new page, matched by column name;
     columns the page lacks are NULL. Nothing is removed."""

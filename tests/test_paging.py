@@ -67,3 +67,34 @@ def test_real_day_matches_simulation(spark, data_root):
         got = paged_poll_replay(df, "2026-03-20", limit=limit).collect()
         got = {(r["well_id"], r["depth"]): (r["seq"], r["page_no"]) for r in got}
         assert got == simulate(rows, limit), limit
+
+
+def test_next_page_matches_direct_selection(spark):
+    import datetime
+
+    from borelog.operators.paging import next_page
+
+    rows = [("A", s, d) for s, d in enumerate(
+        [7600.0, 7600.0, 7600.5, 7601.0, 7601.0, 7601.0, 7602.0, None, float("nan"), SENTINEL, 7603.5, 7603.5], 1)]
+    rows += [("B", 100 + s, d) for s, d in enumerate([8000.0, 8000.5, 8001.0], 1)]
+    cursors = [(1, "A", 7600.0), (2, "A", 7599.0), (3, "A", 7601.0), (4, "A", 7700.0), (5, "A", None),
+               (6, "A", float("nan")), (7, "B", 8000.25), (8, "C", 7000.0), (9, "A", -999.25)]
+    cdf = spark.createDataFrame([(s, w, c, datetime.datetime(2026, 3, 20)) for s, w, c in cursors],
+                                "session_id long, well_id string, last_depth double, updated_at timestamp")
+    df = samples_df(spark, [{"well_id": w, "seq": s, "depth": d} for w, s, d in rows])
+
+    def key(r):
+        d = r[2]
+        return (2, 0.0, r[1]) if d is None else ((1, 0.0, r[1]) if math.isnan(d) else (0, d, r[1]))
+
+    for limit in (1, 2, 3, 5, 50):
+        want = set()
+        for s, w, c in cursors:
+            mine = sorted((r for r in rows if r[0] == w), key=key)
+            if c is None or math.isnan(c):
+                page = mine[:limit]
+            else:
+                page = [r for r in mine if r[2] is not None and not math.isnan(r[2]) and r[2] > c][:limit]
+            want |= {(s, w, i + 1, r[1]) for i, r in enumerate(page)}
+        got = {(r["session_id"], r["well_id"], r["rank"], r["seq"]) for r in next_page(df, cdf, limit).collect()}
+        assert got == want, limit
