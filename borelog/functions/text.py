@@ -9,8 +9,14 @@ def _col(c):
 
 def two_decimals(x) -> Column:
     """The value rounded to two decimals from its exact binary value, ties to
-    even, without grouping separators (``0.125`` gives ``0.12``); NULL stays NULL."""
-    return F.call_function("format_number", _col(x).cast("double"), F.lit("0.00"))
+    even, without grouping separators (``0.125`` gives ``0.12``); NULL stays
+    NULL, and the non-finite values read ``nan``, ``inf`` and ``-inf``."""
+    v = _col(x).cast("double")
+    inf = F.lit(float("inf"))
+    return (F.when(F.isnan(v), F.lit("nan"))
+            .when(v == inf, F.lit("inf"))
+            .when(v == -inf, F.lit("-inf"))
+            .otherwise(F.call_function("format_number", v, F.lit("0.00"))))
 
 
 def shortest_double_text(x) -> Column:

@@ -41,8 +41,10 @@ def test_report_layout(spark):
 
 
 def test_two_decimals_and_header_text(spark):
-    df = spark.createDataFrame([(0.125,), (2.675,), (-0.001,), (12345678.9,), (None,)], "x double")
-    assert [r[0] for r in df.select(two_decimals("x")).collect()] == ["0.12", "2.67", "-0.00", "12345678.90", None]
+    vals = [0.125, 2.675, -0.001, 12345678.9, None, float("inf"), float("-inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    assert [r[0] for r in df.select(two_decimals("x")).collect()] == \
+        ["%.2f" % v if v is not None else None for v in vals]
     df = spark.createDataFrame([(8050.5,), (12264.0,), (-999.25,), (1.5e20,), (2.5e-7,), (None,)], "x double")
     assert [r[0] for r in df.select(shortest_double_text("x")).collect()] == \
         ["8050.5", "12264.0", "-999.25", "150000000000000000000.0", "0.00000025", None]
