@@ -102,8 +102,11 @@ def page_ends(rows: DataFrame, cursors: DataFrame, limit: int) -> DataFrame:
     ).unionByName(sessions.select(
         "well_id", F.col("_target").alias("_key"), F.lit(0).alias("_kind"), none.cast("double").alias("depth"),
         "session_id", "cursor"))
-    after = Window.partitionBy("well_id").orderBy("_key", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    return (at_target.withColumn("_end", F.first("depth", ignorenulls=True).over(after))
+    # The first depth at or after the target, read as the latest one seen in
+    # descending order: a running frame Spark computes in one pass.
+    after = Window.partitionBy("well_id").orderBy(F.desc("_key"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (at_target.withColumn("_end", F.last("depth", ignorenulls=True).over(after))
             .where(F.col("_kind") == 0)
             .select("well_id", "session_id", "cursor",
                     F.coalesce(F.col("_end"), F.lit(float("inf"))).alias("_last")))
