@@ -123,18 +123,27 @@ def curve_stats_approx(df: DataFrame, curves=CURVES, by=("well_id",),
 
 def stats_report(wide: DataFrame, curves=CURVES, by=("well_id",)) -> DataFrame:
     """``wide_stats`` laid out as one row per (group, statistic) and one text
-    column per curve, upper-cased, to two decimals (count too)."""
+    column per curve, upper-cased, to two decimals (count too).
+
+    The aggregated statistics (a few rows per group) are unpivoted to one
+    value per (group, statistic, curve), formatted by a single expression and
+    pivoted back, which keeps the generated code small."""
     def value(c, key):
         if key.startswith("q"):
             return F.col(f"{c}__q")[{"q25": 0, "q50": 1, "q75": 2}[key]]
         return F.col(f"{c}__{key}")
 
-    rows = [
-        F.struct(F.lit(label).alias("stat"),
-                 *[two_decimals(value(c, key)).alias(c.upper()) for c in curves])
-        for label, key in REPORT_STATS
+    by = list(by)
+    names = [c.upper() for c in curves]
+    entries = [
+        F.struct(F.lit(label).alias("stat"), F.lit(c.upper()).alias("_curve"),
+                 value(c, key).cast("double").alias("_value"))
+        for label, key in REPORT_STATS for c in curves
     ]
-    return wide.select(*by, F.inline(F.array(*rows)))
+    long_df = wide.select(*by, F.inline(F.array(*entries)))
+    texts = long_df.select(*by, "stat", "_curve", two_decimals("_value").alias("_text"))
+    return (texts.groupBy(*by, "stat").pivot("_curve", names).agg(F.first("_text"))
+            .select(*by, "stat", *names))
 
 
 def curve_presence(df: DataFrame, curves=READINGS, by=("well_id",)) -> DataFrame:
