@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from borelog.llm.tables import NO_ID, keyed
+from borelog.llm.tables import NO_ID, keyed, stored
 
 LINES = 3
 
@@ -46,8 +46,9 @@ def remove_repeated_lines(docs: DataFrame, width: int = LINES) -> DataFrame:
     is already called ``n_lines_removed`` is replaced."""
     places = _places(docs, width)
     here = F.struct("id", "row", F.col("at")[0].alias("top"))
-    first = (places.groupBy("hash1", "hash2").agg(F.min(here).alias("first"), F.max(here).alias("last"))
-             .where("first != last").select("hash1", "hash2", "first"))
+    # written first: Spark can then split the rows of a very common window in the join
+    first = stored(places.groupBy("hash1", "hash2").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+                   .where("first != last").select("hash1", "hash2", "first"), "first-lines")
     again = (places.join(first, ["hash1", "hash2"]).where(here != F.col("first")).groupBy("id", "row")
              .agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("removed")))
     columns = [c for c in docs.columns if c != "n_lines_removed"]
