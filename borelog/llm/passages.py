@@ -137,12 +137,14 @@ def repeated_windows(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame
               .agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest"))
     copies = stored(sketch.join(copied, same).where("id > earliest").select("id", "row").distinct(), "copies")
     named = (sketch.join(copies, ["id", "row"], "left_anti").select("id", "row", F.explode("anchors").alias("anchor")))
-    shared = named.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("anchor")
+    shared = stored(named.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+                    .select("anchor"), "shared-anchors")
     watched = named.join(shared, "anchor").groupBy("id", "row").agg(F.collect_set("anchor").alias("shared"))
     suspects = stored(texts(docs).join(watched, ["id", "row"]), "suspects")
     windows = stored(suspects.mapInArrow(_windows(window), "id long, row long, start int, hash1 long, hash2 long"), "windows")
-    first = (windows.groupBy("hash1", "hash2").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-             .select("hash1", "hash2", "lo"))
+    # written first: Spark can then split the rows of a very common window in the join
+    first = stored(windows.groupBy("hash1", "hash2").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+                   .select("hash1", "hash2", "lo"), "first-windows")
     later = (windows.join(first, ["hash1", "hash2"]).where("id > lo").groupBy("id", "row")
              .agg(F.collect_list("start").alias("starts")))
     return sketch, copies, suspects.select("id", "row", "text").join(later, ["id", "row"])
