@@ -7,33 +7,28 @@ the marked positions of overlapping windows merge, and those lines go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from borelog.llm.tables import NO_ID, keyed, stored
 
 LINES = 3
 
 
-def _lines() -> Column:
-    return F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n", -1)
-
-
-def _windows(lines: Column, width: int) -> Column:
-    """A window per ``width`` consecutive lines that aren't blank: its hashes and the
-    positions of its lines."""
-    used = F.filter(F.transform(lines, lambda x, i: F.struct(F.trim(x, F.lit(" \t\r")).alias("line"), i.alias("at"))),
-                    lambda x: x["line"] != "")
-    return F.when(F.size(used) >= width, F.transform(
-        F.sequence(F.lit(1), F.size(used) - width + 1),
-        lambda i: (lambda w: F.struct(F.xxhash64(w["line"]).alias("hash1"), F.xxhash64(F.lit(1), w["line"]).alias("hash2"),
-                                      w["at"].alias("at")))(F.slice(used, i, width))))
-
-
 def _places(docs: DataFrame, width: int) -> DataFrame:
+    """A row per window of ``width`` lines that aren't blank: its hashes and the positions
+    of its lines. Each array is a column of its own, so that it is built once per text."""
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
-    return (docs.select(id_, F.xxhash64(F.col("text").cast("string")).alias("row"), _lines().alias("lines"))
-            .select("id", "row", F.explode(_windows(F.col("lines"), width)).alias("w"))
-            .select("id", "row", "w.hash1", "w.hash2", "w.at"))
+    text = F.col("text").cast("string")
+    lines = docs.where(F.col("text").isNotNull()).select(id_, F.xxhash64(text).alias("row"), F.split(text, "\n", -1).alias("lines"))
+    used = lines.select("id", "row", F.filter(
+        F.transform("lines", lambda x, i: F.struct(F.trim(x, F.lit(" \t\r")).alias("line"), i.alias("at"))),
+        lambda x: x["line"] != "").alias("used"))
+    hashed = used.where(F.size("used") >= width).select(
+        "id", "row", F.col("used.at").alias("at"),
+        F.transform("used", lambda x: F.struct(F.xxhash64(x["line"]), F.xxhash64(F.lit(1), x["line"]))).alias("hashes"))
+    return (hashed.select("id", "row", F.explode(F.transform(F.sequence(F.lit(1), F.size("at") - width + 1), lambda i: F.struct(
+        F.slice("hashes", i, width).alias("window"), F.slice("at", i, width).alias("at")))).alias("w"))
+        .select("id", "row", F.xxhash64("w.window").alias("hash1"), F.xxhash64(F.lit(1), "w.window").alias("hash2"), "w.at"))
 
 
 def remove_repeated_lines(docs: DataFrame, width: int = LINES) -> DataFrame:
@@ -52,10 +47,10 @@ def remove_repeated_lines(docs: DataFrame, width: int = LINES) -> DataFrame:
     again = (places.join(first, ["hash1", "hash2"]).where(here != F.col("first")).groupBy("id", "row")
              .agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("removed")))
     columns = [c for c in docs.columns if c != "n_lines_removed"]
-    lines = F.split(F.col("doc.text").cast("string"), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    found = keyed(docs).join(again, ["id", "row"], "left").select("doc", "removed", F.when(
+        F.col("removed").isNotNull(), F.split(F.col("doc.text").cast("string"), "\n", -1)).alias("lines"))
+    found = found.select("doc", "removed", "lines", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed").alias("left"))
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return keyed(docs).join(again, ["id", "row"], "left").select(
-        *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns],
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"))
+        F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns],
+                        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"))
