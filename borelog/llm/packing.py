@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 4
-REMEMBERED = 500_000
+#: Words whose ids a task keeps at hand.
+REMEMBERED = 700_000
 
 
 class WordIds:
@@ -56,9 +58,8 @@ class WordIds:
 
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` not met before: each distinct pre-token once, many in one text."""
-        for kept in (self.known, self.tokens):
-            if len(kept) > REMEMBERED:
-                kept.clear()
+        if len(self.tokens) > REMEMBERED:
+            self.tokens.clear()
         if special := [w for w in words if any(s in w for s in self.special)]:
             for w in special:
                 self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
@@ -74,12 +75,13 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         cut = [(t or "").split() if t is None or not any(c in t for c in NOT_SPACE) else WORD.findall(t) for t in texts]
-        wanted = set().union(*cut)
-        if new := wanted - self.known.keys():
-            full = len(self.known) > REMEMBERED
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new: set[str] = set()
+        for words in cut:
+            new.update(filterfalse(self.known.__contains__, words))
+        if new:
             self.learn(list(new))
-            if full:  # the old ids were let go
-                self.learn(list(wanted - self.known.keys()))
         for words in cut:
             yield b"".join(map(self.known.__getitem__, words))
 
