@@ -131,3 +131,20 @@ def test_quarantine_split_covers_every_message_once(spark, data_root, scratch):
 
     assert pos(bad) | pos(good) == pos(msgs) and not (pos(bad) & pos(good))
     assert good.columns == msgs.columns
+
+
+def test_exactly_one_object_and_top_level_fields(spark):
+    nan = float("nan")
+    cases = {
+        '{"depth":1}': (True, 1.0), ' {"depth":1} ': (True, 1.0), '{"depth":1}{"depth":2}': (False, None),
+        '{"depth":1}x}': (False, None), '{"depth":1},{"depth":2}': (False, None), '{"depth":1}]': (False, None),
+        '"{a"': (False, None), "": (False, None), '{"depth":1},"x': (False, None),
+        '{"depth":NaN,"x":{"depth":"a"}}': (True, nan), '{"depth":"NaN"}': (True, None), '{"depth" : "-Infinity"}': (True, None),
+        '{"note":"depth: NaN","depth":2}': (True, 2.0),
+    }
+    from borelog.functions.codec import is_json_object, json_decode_struct
+
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    for r in df.select("t", is_json_object("t").alias("ok"), json_decode_struct("t")["depth"].alias("depth")).collect():
+        ok, depth = cases[r.t]
+        assert r.ok == ok and (r.depth == depth or (depth != depth and r.depth != r.depth)), r
