@@ -102,5 +102,5 @@ def group_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
         lo = F.max(F.when(F.col("_rank") == F.floor(x), F.col("_v")))
         hi = F.max(F.when(F.col("_rank") == F.ceil(x), F.col("_v")))
         frac = F.max(x - F.floor(x))
-        aggs.append((lo + (hi - lo) * frac).alias(f"q{i}"))
+        aggs.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(f"q{i}"))
     return picked.groupBy(*keys).agg(*aggs)

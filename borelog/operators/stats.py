@@ -10,14 +10,12 @@ pandas and DuckDB's ``quantile_cont``), computed one of two ways:
 
 * ``quartiles="ranked"``: ranks from a range-partitioned sort
   (``ranking.group_quantiles``), so a well of any size is spread over many
-  tasks;
+  tasks; the default, and the form for stored tables;
 * ``quartiles="grouped"``: Spark's ``percentile`` aggregate, which keeps a
   group's distinct values in one task. Right for live views, where a well has
   at most one row per depth inside the display window.
 
-``quartiles="auto"`` (the default) counts the largest group first and uses
-``grouped`` only when every group holds at most ``max_group_values`` values,
-else ``ranked``. ``curve_stats_approx`` gives ``percentile_approx`` quartiles
+``curve_stats_approx`` gives ``percentile_approx`` quartiles
 with bounded memory.
 """
 
@@ -29,9 +27,6 @@ from borelog.operators.ranking import group_quantiles
 from borelog.schema import CURVES, READINGS
 
 QUARTILES = [0.25, 0.5, 0.75]
-# Largest group whose exact quartiles are computed inside one task (its
-# distinct values are held in memory there).
-MAX_GROUP_VALUES = 1_000_000
 REPORT_STATS = [("count", "n"), ("mean", "mean"), ("std", "std"), ("min", "min"),
                 ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
 
@@ -52,28 +47,17 @@ def _aggregates(c: str, quartiles: str, approx_accuracy):
     return out
 
 
-def largest_group(df: DataFrame, curves, by) -> int:
-    """The most values any (group, curve) holds; one small aggregate job."""
-    per_group = df.groupBy(*by).agg(F.greatest(*[F.count(c) for c in curves], F.lit(0)).alias("_m"))
-    top = per_group.agg(F.max("_m")).first()[0]
-    return int(top or 0)
-
-
-def wide_stats(df: DataFrame, curves=CURVES, by=("well_id",), quartiles: str = "auto",
-               mask: bool = True, approx_accuracy: int = 10000,
-               max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
+def wide_stats(df: DataFrame, curves=CURVES, by=("well_id",), quartiles: str = "ranked",
+               mask: bool = True, approx_accuracy: int = 10000) -> DataFrame:
     """One row per group with ``<curve>__<stat>`` columns (quartiles as an array
     ``<curve>__q``). Missing values (NULL, and with ``mask`` the sentinel and NaN)
     are skipped; a curve without values has n = 0 and NULL statistics.
 
-    ``quartiles`` is ``"auto"``, ``"ranked"``, ``"grouped"`` or ``"approx"``
+    ``quartiles`` is ``"ranked"``, ``"grouped"`` or ``"approx"``
     (see above)."""
     by = list(by)
     cols = [masked(c).alias(c) if mask else F.col(c) for c in curves]
     src = df.select(*by, *cols)
-    if quartiles == "auto":
-        small = largest_group(src, curves, by) <= max_group_values
-        quartiles = "grouped" if small else "ranked"
     aggs = [a for c in curves for a in _aggregates(c, quartiles, approx_accuracy)]
     wide = src.groupBy(*by).agg(*aggs)
     if quartiles != "ranked":
@@ -108,7 +92,7 @@ def _long(wide: DataFrame, curves, by, with_std: bool = True) -> DataFrame:
 
 
 def curve_stats(df: DataFrame, curves=CURVES, by=("well_id",), mask: bool = True,
-                quartiles: str = "auto") -> DataFrame:
+                quartiles: str = "ranked") -> DataFrame:
     """One row per (group, curve): ``n, mean, std, min, q25, q50, q75, max``."""
     return _long(wide_stats(df, curves, by, quartiles, mask), curves, list(by))
 

@@ -106,21 +106,9 @@ def test_ranked_quartiles_equal_grouped(spark, data_root, folder):
     assert diff(ranked, grouped) == ""
 
 
-def test_auto_switches_to_ranked_above_the_bound(spark):
-    from borelog.operators.stats import largest_group
-
-    df = rows(spark)
-    assert largest_group(df.select("well_id", "dgrc", "btcs"), ["dgrc", "btcs"], ["well_id"]) == 5
-    small = spark_rows_of(curve_stats(df, ["dgrc"], quartiles="auto"))
-    forced = spark_rows_of(wide_to_long(df))
-    assert small == forced
-
-
-def spark_rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def wide_to_long(df):
-    from borelog.operators.stats import _long
-
-    return _long(wide_stats(df, ["dgrc"], quartiles="auto", max_group_values=0), ["dgrc"], ["well_id"])
+@pytest.mark.parametrize("values", [[1.0] + [float("inf")] * 4, [float("-inf")] * 4 + [2.0], [3.0], [1.0, 2.0]])
+def test_ranked_equals_grouped_on_infinities(spark, values):
+    df = spark.createDataFrame([("W", v) for v in values], "well_id string, dgrc double")
+    ranked, grouped = ([tuple(r[c] for c in ("q25", "q50", "q75")) for r in curve_stats(df, ["dgrc"], quartiles=q).collect()]
+                       for q in ("ranked", "grouped"))
+    assert ranked == grouped
