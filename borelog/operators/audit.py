@@ -158,7 +158,8 @@ def depth_step_audit(df: DataFrame, decimals: int = 2, gap_factor: float = 1.5)
 
     Over the well's distinct (masked) depths: ``step`` is the most frequent
     spacing between consecutive depths (rounded to ``decimals``, which absorbs
-    the 32-bit rounding of stored depths; the smaller on ties), ``expected``
+    the 32-bit rounding of stored depths; the smaller on ties; NULL when every
+    spacing rounds to zero, and then so are ``expected`` and ``missing``), ``expected``
     the depths a regular log at that step would hold from ``min_depth`` to
     ``max_depth``, ``missing`` how many of them are absent, and ``gaps`` how
     many spacings exceed ``gap_factor`` steps.
@@ -175,7 +176,7 @@ def depth_step_audit(df: DataFrame, decimals: int = 2, gap_factor: float = 1.5)
     spacing = depths.withColumn("_gap", F.round(F.col("depth") - F.lag("depth").over(w), decimals))
     hist = spacing.groupBy("well_id", "_gap").agg(
         F.count(F.lit(1)).alias("_n"), F.min("depth").alias("_lo"), F.max("depth").alias("_hi"))
-    spaced = F.col("_gap").isNotNull()
+    spaced = F.col("_gap") > 0
     per_well = Window.partitionBy("well_id")
     hist = hist.withColumn("_step", F.max(F.when(spaced, F.struct(F.col("_n"), -F.col("_gap")))).over(per_well))
     step = -F.col("_step")["col2"]

@@ -139,7 +139,8 @@ def condition(df: DataFrame, column: str, op: str, literal):
     dtype = df.schema[column].dataType
     if op == "contains":
         text = c if isinstance(dtype, T.StringType) else c.cast("string")
-        return c.isNotNull() & text.contains(str(literal))
+        number = ~F.isnan(c) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(True)
+        return c.isNotNull() & number & text.contains(str(literal))
     if op not in _OPS:
         raise ValueError(f"unknown operator {op!r}")
     if isinstance(dtype, T.NumericType):

@@ -84,4 +84,5 @@ def topic_to_daily_tables(spark: SparkSession, data_dir: str, run_date=EXAMPLE_R
     q = start_consumer(topic_messages(spark, data_dir), run_date, paths["raw"], paths["enriched"],
                        f"{work}/checkpoint", DRAIN)
     run_to_end(q)
+    tables.register_partitions(spark, f"{namespace}.well_logs", f"{namespace}.petrophysics")
     return C.read_daily(spark, paths["enriched"], enriched=True)

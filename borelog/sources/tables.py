@@ -1,7 +1,7 @@
 """The raw and enriched daily sample tables.
 
 A daily table is a Parquet table partitioned by ``log_date`` (the partition
-replaces the reference layout's date-suffixed table names), so reading one day
+replaces the layout's date-suffixed table names), so reading one day
 prunes to one folder and range predicates on ``depth`` reach the scan.
 Tables written by the streaming consumer carry a second partition level,
 ``batch_id``, so a replayed micro-batch overwrites exactly its own files.
@@ -35,6 +35,13 @@ def ensure_tables(spark: SparkSession, namespace: str, location: str,
             "enriched": table_location(spark, f"{namespace}.{enriched}")}
 
 
+def register_partitions(spark: SparkSession, *table_names: str) -> None:
+    """Make the partitions written to the tables' folders so far visible by name."""
+    for name in table_names:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"REFRESH TABLE {name}")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]
@@ -44,15 +51,23 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _append_days(df: DataFrame, target: str) -> None:
+    """One append for each ``log_date``, in date order, so that a reader that sees a day
+    also sees all earlier ones. The driver holds the list of days."""
+    for (day,) in df.select("log_date").distinct().orderBy("log_date").collect():
+        (df.where(F.col("log_date").eqNullSafe(F.lit(day).cast("date")))
+         .write.mode("append").partitionBy("log_date").parquet(target))
+
+
 def append_raw(df: DataFrame, target: str) -> None:
     """Append decoded samples unchanged (sentinels, duplicates and all-NULL rows
     included) to the raw table; earlier files are never rewritten."""
-    _conform(df, SAMPLE_SCHEMA).write.mode("append").partitionBy("log_date").parquet(target)
+    _append_days(_conform(df, SAMPLE_SCHEMA), target)
 
 
 def append_enriched(df: DataFrame, target: str) -> None:
     """Append enriched samples (curves plus ``phi`` and ``sw``)."""
-    _conform(df, ENRICHED_SCHEMA).write.mode("append").partitionBy("log_date").parquet(target)
+    _append_days(_conform(df, ENRICHED_SCHEMA), target)
 
 
 def read_table(spark: SparkSession, target: str, schema=SAMPLE_SCHEMA) -> DataFrame:

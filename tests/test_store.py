@@ -70,3 +70,36 @@ def test_merge_laws(spark, raw, scratch):
     assert diff(spark_rows(read_view(spark, path)), once) == ""
     full = V.live_view(raw.where(F.col("log_date") <= d))
     assert diff(once, spark_rows(full.select(*[f.name for f in ENRICHED_SCHEMA.fields]))) == ""
+
+
+def test_appends_go_day_by_day(spark, scratch):
+    import os
+
+    from borelog.schema import SAMPLE_SCHEMA
+    from borelog.sources import tables
+    from tests.helpers import samples_df
+
+    target = scratch("by-day")
+    days = ["2026-03-04", "2026-03-02", "2026-03-03"]
+    tables.append_raw(samples_df(spark, [{"seq": i, "log_date": d, "depth": 1.0} for i, d in enumerate(days * 2)]), target)
+    written = {d: max(os.stat(os.path.join(target, f"log_date={d}", f)).st_mtime_ns for f in os.listdir(os.path.join(target, f"log_date={d}")))
+               for d in days}
+    assert sorted(days, key=written.get) == sorted(days)
+    assert tables.read_table(spark, target, SAMPLE_SCHEMA).count() == 6
+
+
+def test_step_audit_on_fine_steps(spark):
+    from borelog.operators.audit import depth_step_audit
+    from tests.helpers import samples_df
+
+    df = samples_df(spark, [{"seq": i, "depth": 8000 + 0.004 * i} for i in range(5)])
+    assert [(r.depths, r.step, r.missing) for r in depth_step_audit(df).collect()] == [(5, None, None)]
+
+
+def test_streamed_tables_can_be_queried_by_name(spark, data_root):
+    from borelog.plans.streams import topic_to_daily_tables
+    from borelog.workspace import fresh_name
+
+    namespace = fresh_name("named")
+    rows = topic_to_daily_tables(spark, f"{data_root}/sf0.001", namespace=namespace).count()
+    assert 0 < rows == spark.table(f"{namespace}.petrophysics").count() <= spark.table(f"{namespace}.well_logs").count()
