@@ -11,6 +11,7 @@ stand in the paragraph.
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -84,10 +85,16 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             .where(F.trim("text", F.lit(" \t\r")) != ""))
 
 
+def notice_grams(notice: str) -> list[str]:
+    """``grams`` of a notice, without repeats."""
+    words = re.findall(r"[a-z0-9]+", notice.lower())
+    return list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:])]))
+
+
 def containment(found: Column) -> Column:
     """For each family, the largest part of one notice's grams that ``found`` holds."""
     return F.array(F.lit(0.0), *[F.greatest(F.lit(0.0), *[
-        F.size(F.array_intersect(found, grams(F.lit(n)))) / F.size(F.array_distinct(grams(F.lit(n)))) for n in notices])
+        F.size(F.array_intersect(found, F.array(*map(F.lit, g)))) / len(g) for g in map(notice_grams, notices)])
         for notices in NOTICES.values()])
 
 
