@@ -10,6 +10,8 @@ similarity of 0.85 meet in no table once in 4,500 cases, at 0.8 once in 400, and
 
 Texts with equal sets stand for one another throughout, and tables are read in sorted
 order by neighbours, so neither many copies nor a crowded table key makes all pairs.
+Where a crowded key still holds texts of several groups after that, those outside its
+first group are compared with all others of the key, in blocks that give links alone.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ COLLECTIONS = 12
 PER_COLLECTION = 3
 #: Rows before it in a table's order that each row is compared with, besides the key's first.
 NEIGHBOURS = 5
+#: Texts of a crowded key that are compared in one step.
+BLOCK_TEXTS = 128
 
 _rng = np.random.default_rng(20)
 MULTIPLIERS = _rng.integers(0, 1 << 63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,19 +117,80 @@ def _neighbours(percent: int):
     return run
 
 
-def candidate_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """``a, b, tables``: pairs that meet in a table, and in how many."""
+def table_entries(sketches: DataFrame, *columns: str) -> DataFrame:
+    """``key, next, place`` and ``columns``: each text in each table, ``next`` ordering a key's
+    texts and ``place`` numbering the table."""
     entries = F.array(*[
         F.struct(F.xxhash64(F.lit(COLLECTIONS * i + j), F.col("keys")[i], F.col("keys")[j]).alias("key"),
-                 F.col("keys")[(j + 1) % COLLECTIONS if (j + 1) % COLLECTIONS != i else (j + 2) % COLLECTIONS].alias("next"))
+                 F.col("keys")[(j + 1) % COLLECTIONS if (j + 1) % COLLECTIONS != i else (j + 2) % COLLECTIONS].alias("next"),
+                 F.lit(COLLECTIONS * i + j).alias("place"))
         for i, j in combinations(range(COLLECTIONS), 2)])
-    rows = sketches.select("id", "n_shingles", F.explode(entries).alias("e")).select("e.key", "e.next", "id", "n_shingles")
+    return sketches.select(*columns, F.explode(entries).alias("e")).select("e.*", *columns)
+
+
+def candidate_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+    """``a, b, tables``: pairs that meet in a table, and in how many."""
+    rows = table_entries(sketches, "id", "n_shingles").drop("place")
     order = ["key", "next", "id"]
     return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
             .select("key", "id", "n_shingles").mapInArrow(_neighbours(percent), "a long, b long")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tables")))
 
 
+def _crowded(percent: int):
+    """Links between components, from pairs of blocks of one key. A pair of texts is compared
+    only in the first table that both share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                place = batch["place"][i].as_py()
+                one, two = batch["outside"][i].values, batch["members"][i].values
+                (part, keys, sets), (other, other_keys, other_sets) = (
+                    (b.field("component").to_numpy(), np.stack(b.field("keys").to_numpy(zero_copy_only=False)),
+                     b.field("shingles").to_numpy(zero_copy_only=False)) for b in (one, two))
+                size = np.array([len(v) for v in other_sets])
+                flat, at = np.concatenate(other_sets), np.concatenate([[0], np.cumsum(size)[:-1]])
+                links = set()
+                for c, k, v in zip(part, keys, sets):
+                    same = other_keys == k
+                    first = same.argmax(axis=1)
+                    same[np.arange(len(same)), first] = False
+                    due = (other != c) & same.any(axis=1) & (COLLECTIONS * first + same.argmax(axis=1) == place)
+                    due &= 100 * np.minimum(size, len(v)) >= percent * np.maximum(size, len(v))
+                    if due.any():
+                        common = np.add.reduceat(np.isin(flat, v), at, dtype=np.int64)
+                        near = due & (100 * common >= percent * (size + len(v) - common))
+                        links.update((int(min(c, o)), int(max(c, o))) for o in other[near])
+                if links:
+                    yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
+    return run
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, shingles``: the shingle sets of the texts whose ``id`` is in ``ids``."""
+    return texts(docs).select("id", "text").join(ids.select("id").distinct(), "id").mapInArrow(
+        _sets(words), "id long, shingles array<long>")
+
+
+def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: components of ``labels`` with similar texts that met only in crowded keys."""
+    known = stored(groups.select("id", "keys").join(labels, "id", "left")
+                   .select("id", "keys", F.coalesce("component", "id").alias("component")), "labelled")
+    mixed = stored(table_entries(known, "component").groupBy("key", "place")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("main"), F.max("component").alias("last"))
+                   .where((F.col("n") > NEIGHBOURS + 2) & (F.col("main") != F.col("last"))).drop("last"), "crowded")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_TEXTS)).alias("block")
+    members = stored(table_entries(known, "id", "component", "keys").drop("next").join(mixed, ["key", "place"])
+                     .select("key", "place", "id", "component", "keys", "main", block), "members")
+    members = members.join(full_sets(docs, members, words), "id")
+    texts_of = lambda rows, name: rows.groupBy("key", "place", "block").agg(
+        F.collect_list(F.struct("component", "keys", "shingles")).alias(name)).drop("block")
+    return (texts_of(members.where("component != main"), "outside").join(texts_of(members, "members"), ["key", "place"])
+            .select("place", "outside", "members").mapInArrow(_crowded(percent), "a long, b long").distinct())
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
@@ -152,20 +217,21 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = stored(sketches.where("n_shingles > 0").groupBy(*same)
                     .agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct")
     pairs = stored(candidate_pairs(groups, percent), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts(docs).select("id", "text").join(wanted, "id").mapInArrow(_sets(words), "id long, shingles array<long>"), "sets")
+    sets = stored(full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words), "sets")
 
     # First each text with the one it meets most often, then what is left between components.
     ends = pairs.select("tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     best = (ends.groupBy("p.a").agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(confirmed(best, sets, percent), "links")
-    so_far = components(links)
-    part = lambda c: so_far.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
+    labels = components(stored(confirmed(best, sets, percent), "links"))
+    part = lambda c: labels.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
     rest = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
             .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti"))
+    star = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    labels = components(star.union(confirmed(rest, sets, percent)))
+    star = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
     members = sketches.select("id", *same).join(groups.select(*same, F.col("id").alias("b")), same).select(F.col("id").alias("a"), "b")
-    found = components(links.union(confirmed(rest, sets, percent)).union(members.where("a != b")))
+    found = components(star.union(crowded_links(docs, groups, labels, words, percent)).union(members.where("a != b")))
     component = F.coalesce("component", "id")
     return (sketches.select("id", "n_shingles").join(found, "id", "left")
             .select(real_id("id").alias("doc_id"), "n_shingles", real_id(component).alias("component_id"),

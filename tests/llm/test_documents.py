@@ -1,6 +1,7 @@
 """Per-document operators and deduplication against plain Python versions."""
 
 import os
+import random
 import re
 
 import pytest
@@ -43,6 +44,21 @@ def test_near_copies(docs):
         assert got == {i: (sizes[i], c, i == c) for i, c in component.items()}
 
 
+def test_near_copies_in_crowded_keys(spark):
+    """Many versions of one text, some too far from all others, some near few of them."""
+    rng, base = random.Random(4), [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(150):
+        changed = list(base)
+        for at in rng.sample(range(400), rng.randrange(4, 22)):
+            changed[at] = f"x{i}"
+        rows.append((i, " ".join(changed)))
+    component, _ = corpus.similar_groups(rows, 3, 85)
+    assert len(set(component.values())) > 1
+    got = {r.doc_id: r.component_id for r in find_near_copies(corpus.frame(spark, rows), 3, 85).collect()}
+    assert got == component
+
+
 def test_token_counts(docs):
     rows, df = docs
     tok = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
