@@ -176,8 +176,8 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
     """``a, b``: components of ``labels`` with similar texts that met only in crowded keys."""
-    known = stored(groups.select("id", "keys").join(labels, "id", "left")
-                   .select("id", "keys", F.coalesce("component", "id").alias("component")), "labelled")
+    same = ["hash1", "hash2", "n_shingles"]
+    known = groups.join(labels.select(*same, "component"), same).select("id", "keys", "component")
     mixed = stored(table_entries(known, "component").groupBy("key", "place")
                    .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("main"), F.max("component").alias("last"))
                    .where((F.col("n") > NEIGHBOURS + 2) & (F.col("main") != F.col("last"))).drop("last"), "crowded")
@@ -192,14 +192,22 @@ def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
+    """The ``pairs`` (``a``, ``b`` and more columns) whose full sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.select("a", "b").join(one, "a").join(two, "b")
+    return (pairs.join(one, "a").join(two, "b")
             .withColumn("common", common)
             .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
-            .select("a", "b"))
+            .select(*pairs.columns))
+
+
+def joined_up(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` with each ``component`` renamed to the smallest that ``links`` between
+    components reach."""
+    further = components(links).select(F.col("id").alias("component"), F.col("component").alias("further"))
+    return stored(labels.join(further, "component", "left").withColumn("component", F.coalesce("further", "component"))
+                  .select(*labels.columns), "labelled")
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,19 +231,20 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ends = pairs.select("tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     best = (ends.groupBy("p.a").agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = components(stored(confirmed(best, sets, percent), "links"))
-    part = lambda c: labels.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
-    rest = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
-            .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti"))
-    star = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    labels = components(star.union(confirmed(rest, sets, percent)))
-    star = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    members = sketches.select("id", *same).join(groups.select(*same, F.col("id").alias("b")), same).select(F.col("id").alias("a"), "b")
-    found = components(star.union(crowded_links(docs, groups, labels, words, percent)).union(members.where("a != b")))
-    component = F.coalesce("component", "id")
-    return (sketches.select("id", "n_shingles").join(found, "id", "left")
-            .select(real_id("id").alias("doc_id"), "n_shingles", real_id(component).alias("component_id"),
-                    (F.col("id") == component).alias("kept")))
+    labels = joined_up(groups.select("id", *same, F.col("id").alias("component")), confirmed(best, sets, percent))
+    part = lambda c: labels.groupBy(F.col("id").alias(c)).agg(F.min("component").alias(f"in_{c}"))
+    rest = (pairs.join(part("a"), "a").join(part("b"), "b").where("in_a != in_b")
+            .select("a", "b", "in_a", "in_b").join(best, ["a", "b"], "left_anti"))
+    labels = joined_up(labels, confirmed(rest, sets, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+    labels = joined_up(labels, crowded_links(docs, groups, labels, words, percent))
+
+    # Every row takes the component of its shingle set; rows that share an id then join theirs.
+    found = stored(sketches.select("id", "n_shingles", *same[:2]).join(labels.select(*same, "component"), same, "left")
+                   .select("id", "n_shingles", F.coalesce("component", "id").alias("component")), "found")
+    split = found.groupBy("id").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("id", "a")
+    found = joined_up(found, found.join(split, "id").select("a", F.col("component").alias("b")))
+    return found.select(real_id("id").alias("doc_id"), "n_shingles", real_id("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

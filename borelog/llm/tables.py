@@ -55,6 +55,8 @@ def components(edges: DataFrame) -> DataFrame:
     follow the logarithm of its size. No component is ever held in one task."""
     edges = stored(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .distinct(), "links")
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     labels, turn = None, 0
     while labels is None or not edges.isEmpty():
         turn += 1
