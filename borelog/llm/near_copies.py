@@ -6,7 +6,9 @@ fresh minhashes for every table, a few small collections of minhashes are comput
 and every pair of collections keys a table: 12 collections give 66 tables, so
 36 minhashes do the work of 396. With three minhashes each, two texts at a
 similarity of 0.85 meet in no table once in 4,500 cases, at 0.8 once in 400, and at
-0.9 once in 100,000. Candidates are confirmed on their full shingle sets.
+0.9 once in 100,000. Candidates are confirmed on their full shingle sets, in 32-bit
+hashes: two shingles of a pair of thousand-word texts collide once in 4,000 pairs, which
+matters only where the pair is a single shingle away from the limit.
 
 Texts with equal sets stand for one another throughout, and tables are read in sorted
 order by neighbours, so neither many copies nor a crowded table key makes all pairs.
@@ -21,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from borelog.llm.passages import _lists, starts
 from borelog.llm.tables import NO_ID, components, keyed, real_id, stored, texts
@@ -77,10 +79,14 @@ def _sketches(words: int):
 
 
 def _sets(words: int):
+    """``text`` becomes ``shingles``, its shingle set; other columns stay."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             values, first = shingle_sets(TextBlock(batch["text"], lower=True), words)
-            yield pa.record_batch([batch["id"], _lists(values, np.diff(first))], ["id", "shingles"])
+            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.uint32).view(np.int32)))
+            rest = batch.drop_columns(["text"])
+            yield pa.record_batch([*rest.columns, sets], [*rest.schema.names, "shingles"])
 
     return run
 
@@ -168,10 +174,11 @@ def _crowded(percent: int):
     return run
 
 
-def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``id, shingles``: the shingle sets of the texts whose ``id`` is in ``ids``."""
-    return texts(docs).select("id", "text").join(ids.select("id").distinct(), "id").mapInArrow(
-        _sets(words), "id long, shingles array<long>")
+def full_sets(docs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` and ``shingles``, the shingle set of the text with their ``id``."""
+    named = rows.join(texts(docs).select("id", "text"), "id")
+    kept = T.StructType([f for f in named.schema if f.name != "text"])
+    return named.mapInArrow(_sets(words), kept.add("shingles", T.ArrayType(T.IntegerType())))
 
 
 def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
@@ -184,7 +191,7 @@ def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words:
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_TEXTS)).alias("block")
     members = stored(table_entries(known, "id", "component", "keys").drop("next").join(mixed, ["key", "place"])
                      .select("key", "place", "id", "component", "keys", "main", block), "members")
-    members = members.join(full_sets(docs, members, words), "id")
+    members = members.join(full_sets(docs, members.select("id").distinct(), words), "id")
     texts_of = lambda rows, name: rows.groupBy("key", "place", "block").agg(
         F.collect_list(F.struct("component", "keys", "shingles")).alias(name)).drop("block")
     return (texts_of(members.where("component != main"), "outside").join(texts_of(members, "members"), ["key", "place"])
@@ -192,14 +199,14 @@ def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b`` and more columns) whose full sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+    """The ``pairs`` (``b``, ``set_a`` and more columns) whose full sets are similar enough,
+    without ``set_a``."""
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(one, "a").join(two, "b")
+    return (pairs.join(two, "b")
             .withColumn("common", common)
             .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
-            .select(*pairs.columns))
+            .select(*[c for c in pairs.columns if c != "set_a"]))
 
 
 def joined_up(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -225,16 +232,18 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = stored(sketches.where("n_shingles > 0").groupBy(*same)
                     .agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct")
     pairs = stored(candidate_pairs(groups, percent), "pairs")
-    sets = stored(full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words), "sets")
 
     # First each text with the one it meets most often, then what is left between components.
     ends = pairs.select("tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
-    best = (ends.groupBy("p.a").agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = joined_up(groups.select("id", *same, F.col("id").alias("component")), confirmed(best, sets, percent))
+    best = ends.groupBy(F.col("p.a").alias("id")).agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
+    sets = stored(full_sets(docs, best, words), "sets")
+    labels = joined_up(groups.select("id", *same, F.col("id").alias("component")),
+                       confirmed(sets.select(F.col("id").alias("a"), "b", F.col("shingles").alias("set_a")), sets, percent))
     part = lambda c: labels.groupBy(F.col("id").alias(c)).agg(F.min("component").alias(f"in_{c}"))
+    tried = sets.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
     rest = (pairs.join(part("a"), "a").join(part("b"), "b").where("in_a != in_b")
-            .select("a", "b", "in_a", "in_b").join(best, ["a", "b"], "left_anti"))
+            .select("a", "b", "in_a", "in_b").join(tried, ["a", "b"], "left_anti")
+            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
     labels = joined_up(labels, confirmed(rest, sets, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
     labels = joined_up(labels, crowded_links(docs, groups, labels, words, percent))
 
