@@ -2,7 +2,8 @@
 
 Each line is judged for its punctuation, for being navigation and for boilerplate;
 failing lines are taken out, and a document that loses too much of its text this
-way is rejected. Two measures of the whole text reject as well: too few words, or
+way is rejected. Sentences may run over several lines, so whether lines are prose is
+judged on all lines that run on into one another. Two measures of the whole text reject as well: too few words, or
 too many words in repeated five-word passages.
 """
 
@@ -27,8 +28,14 @@ MAX_REPEAT_PERCENT = 20
 #: A document is rejected when failing lines hold more than this part of its words.
 MAX_LOST = 0.5
 
-#: A line of prose ends like a sentence, a quotation or an introduction.
-ENDS_WELL = re.compile(r"""[.!?…:;,。！？।؟"'”’»)\]]\s*$""")
+#: Lines with fewer words, such as headings, need no end mark.
+SENTENCE_WORDS = 5
+#: A line of prose ends like a sentence, a quotation or an introduction, or holds the end of a
+#: sentence: a mark after four words with no separator between them.
+ENDS_WELL = re.compile(r"""[.!?…:;,。．｡！？।॥۔؟։።။។៕།"'”’»)\]]\s*$""")
+SENTENCE_END = re.compile(r"""(?<!\S)(?:[^\s|»›·•>]+\s+){3}[^\s|»›·•>]*\w\w["'”’»)\]]*[.!?…।॥۔؟։።။៕]+["'”’»)\]]*\s|[。．｡！？།]""")
+#: Thai and Lao end sentences with a space.
+UNMARKED = re.compile(r"[\u0e00-\u0eff]+")
 #: Runs of symbols that prose doesn't hold, and shouting marks.
 NOISE = re.compile(r"[#*$%&<>~^=]{2,}|!{2,}|\?{3,}")
 #: Menus and breadcrumbs: short labels between separators.
@@ -47,11 +54,47 @@ def line_fault(line: str, n_words: int) -> str | None:
         return "navigation"
     if n_words < 30 and BOILERPLATE.search(line):
         return "boilerplate"
-    if n_words >= 5 and not ENDS_WELL.search(line):
-        return "punctuation"
     return None
 
 
+def is_prose(line: str) -> bool:
+    """Whether a sentence ends in the line, or its script has no mark for that."""
+    return bool(ENDS_WELL.search(line) or SENTENCE_END.search(line)
+                or 2 * sum(map(len, UNMARKED.findall(line))) > len("".join(line.split())))
+
+
+def runs_on(line: str, following: str, width: int) -> bool:
+    """Whether a line goes on in the one below: that starts in lower case, or its first
+    word had no room left in lines of ``width`` characters. Rows of labels never do."""
+    if any(len(SEPARATOR.findall(x)) >= 2 for x in (line, following)):
+        return False
+    word = following.split(None, 1)[0]
+    return word[0].islower() or len(line.rstrip()) + 1 + len(word) > width
+
+
+def line_faults(lines: list[str], n_words: list[int], follows: list[bool]) -> list[str | None]:
+    """For each line the rule that it fails, or None. ``follows`` tells which lines stand
+    right below the one before them, in the same text."""
+    faults = [line_fault(line, n) for line, n in zip(lines, n_words)]
+    prose = [fault is None and is_prose(line) for line, fault in zip(lines, faults)]
+    start = 0
+    while start < len(lines):
+        end = start + 1
+        while end < len(lines) and follows[end] and faults[end - 1] is None and faults[end] is None:
+            end += 1
+        if faults[start] is None and not all(prose[start:end]):
+            width = max(len(line.rstrip()) for line in lines[start:end])
+            first = start
+            for at in range(start + 1, end + 1):
+                if at == end or not runs_on(lines[at - 1], lines[at], width):
+                    if not any(prose[first:at]):
+                        for i in range(first, at):
+                            faults[i] = "punctuation" if n_words[i] >= SENTENCE_WORDS else None
+                    first = at
+        start = end
+    return faults
+
+
 def _repeats(keys: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of equal keys in the same group: which entries have an equal one, and which have
     an equal one before them."""
@@ -103,11 +146,14 @@ def _judge(max_lost: float):
             _, later = _repeats(block.span_hashes(start, end), doc)
             m["n_dup_lines"] = np.bincount(doc[later], minlength=len(block))
             data = block.data.tobytes()
-            faults = [line_fault(data[a:b].decode(), k) for a, b, k in zip(start.tolist(), end.tolist(), n.tolist())]
+            lines = [data[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+            follows = np.zeros(len(lines), bool)
+            follows[1:] = (doc[1:] == doc[:-1]) & (start[1:] == end[:-1] + 1)
+            faults = line_faults(lines, n.tolist(), follows.tolist())
             clean: dict[int, list[str]] = {}
-            for i, a, b, fault in zip(doc.tolist(), start.tolist(), end.tolist(), faults):
+            for i, line, fault in zip(doc.tolist(), lines, faults):
                 if fault is None:
-                    clean.setdefault(i, []).append(data[a:b].decode())
+                    clean.setdefault(i, []).append(line)
             failed = np.array([f is not None for f in faults], bool)
             lost = np.bincount(doc[failed], weights=n[failed], minlength=len(block)).astype(np.int64)
             base = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])

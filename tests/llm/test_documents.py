@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from tokenizers import Tokenizer
@@ -84,6 +85,22 @@ def test_quality_measures(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_keeps_prose_however_it_is_broken_into_lines(spark):
+    """Made-up texts. Sentences over several lines, or cut off at the end, are prose; labels without an end are not."""
+    rng = random.Random(8)
+    sentences = " ".join(corpus.prose(rng, 17, 10**6).capitalize() + "." for _ in range(12))
+    wrapped = textwrap.fill(sentences, 70)
+    thai = "\n".join(" ".join("".join(rng.choices("กขคงจชซญดตถทธนบปผพภมยรลวสหอ", k=12)) for _ in range(8)) for _ in range(4))
+    labels = "\n".join(" ".join(x.title() for x in corpus.prose(rng, 6, 10**6).split())[:40 - 3 * (i % 4)] + "x" * (i % 3) for i in range(9))
+    menu = " | ".join(f"w{i}." if i % 5 == 0 else f"w{i}" for i in range(60)) + " | end"
+    rows = [(1, wrapped), (2, sentences + " " + corpus.prose(rng, 9)), (3, thai), (4, wrapped[:-40]), (5, wrapped.replace("\n", "\r\n")),
+            (6, labels), (7, menu)]
+    got = {r.doc_id: r for r in judge_quality(corpus.frame(spark, rows)).collect()}
+    for i, text in rows[:5]:
+        assert got[i].kept and got[i].clean_text == text, i
+    assert not got[6].kept and not got[7].kept
+
+
 def test_packing(docs):
     import zlib
 
