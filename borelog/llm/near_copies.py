@@ -10,6 +10,9 @@ similarity of 0.85 meet in no table once in 4,500 cases, at 0.8 once in 400, and
 hashes: two shingles of a pair of thousand-word texts collide once in 4,000 pairs, which
 matters only where the pair is a single shingle away from the limit.
 
+Rows are told apart by id and text, and a hash of both names them in all steps, so texts
+that share an id, or have none, are linked only if they are similar.
+
 Texts with equal sets stand for one another throughout, and tables are read in sorted
 order by neighbours, so neither many copies nor a crowded table key makes all pairs.
 Where a crowded key still holds texts of several groups after that, those outside its
@@ -26,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from borelog.llm.passages import _lists, starts
-from borelog.llm.tables import NO_ID, components, keyed, real_id, stored, texts
+from borelog.llm.tables import components, keyed, real_id, stored, texts
 from borelog.llm.words import TextBlock, blocks, mix, window_hashes
 
 COLLECTIONS = 12
@@ -72,17 +75,22 @@ def _sketches(words: int):
                     keys[some, i // PER_COLLECTION] = mix(
                         keys[some, i // PER_COLLECTION] + np.minimum.reduceat(values * m, at), i)
             yield pa.record_batch(
-                [batch["id"], pa.array(n, pa.int64()), *[pa.array(s.view(np.int64)) for s in sums],
-                 _lists(keys.ravel(), np.full(len(n), COLLECTIONS))], ["id", "n_shingles", "hash1", "hash2", "keys"])
+                [batch["id"], batch["row"], pa.array(n, pa.int64()), *[pa.array(s.view(np.int64)) for s in sums],
+                 _lists(keys.ravel(), np.full(len(n), COLLECTIONS))], ["id", "row", "n_shingles", "hash1", "hash2", "keys"])
 
     return run
 
 
 def _sets(words: int):
-    """``text`` becomes ``shingles``, its shingle set; other columns stay."""
+    """``text`` becomes ``shingles``, its shingle set; other columns stay. Of rows with equal
+    ``id``, which were delivered more than once, a task gives one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in blocks(batches):
+            new = [not (i in seen or seen.add(i)) for i in batch["id"].to_pylist()]
+            if not all(new):
+                batch = batch.filter(pa.array(new, pa.bool_()))
             values, first = shingle_sets(TextBlock(batch["text"], lower=True), words)
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.uint32).view(np.int32)))
             rest = batch.drop_columns(["text"])
@@ -175,8 +183,8 @@ def _crowded(percent: int):
 
 
 def full_sets(docs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
-    """``rows`` and ``shingles``, the shingle set of the text with their ``id``."""
-    named = rows.join(texts(docs).select("id", "text"), "id")
+    """``rows``, one for each ``id``, and ``shingles``, the shingle set of the text it names."""
+    named = rows.join(texts(docs).select(F.xxhash64("id", "row").alias("id"), "text"), "id")
     kept = T.StructType([f for f in named.schema if f.name != "text"])
     return named.mapInArrow(_sets(words), kept.add("shingles", T.ArrayType(T.IntegerType())))
 
@@ -217,27 +225,22 @@ def joined_up(labels: DataFrame, links: DataFrame) -> DataFrame:
                   .select(*labels.columns), "labelled")
 
 
-def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
-
-    Texts whose sets of ``words``-word shingles (A-Z lower-cased) have at least
-    ``percent`` per cent of their union in common are linked, and ``component_id`` is
-    the smallest id that links reach. A text with fewer words is one shingle as a
-    whole. NULL texts and texts without words are linked with nothing. Rows that share
-    an id belong together; a NULL id comes before all others, and its
-    ``component_id`` is NULL. Other columns are not used."""
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, row, n_shingles, first`` for each row of ``docs``: ``first`` is the ``id`` and
+    ``row`` that come first among its near copies."""
     sketches = stored(texts(docs).mapInArrow(
-        _sketches(words), "id long, n_shingles long, hash1 long, hash2 long, keys array<long>"), "minhashes")
+        _sketches(words), "id long, row long, n_shingles long, hash1 long, hash2 long, keys array<long>"), "minhashes")
     same = ["hash1", "hash2", "n_shingles"]
     groups = stored(sketches.where("n_shingles > 0").groupBy(*same)
-                    .agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct")
+                    .agg(F.min(F.struct("id", "row")).alias("first"), F.first("keys").alias("keys"))
+                    .select(*same, "first", "keys", F.xxhash64("first.id", "first.row").alias("id")), "distinct")
     pairs = stored(candidate_pairs(groups, percent), "pairs")
 
     # First each text with the one it meets most often, then what is left between components.
     ends = pairs.select("tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     best = ends.groupBy(F.col("p.a").alias("id")).agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
     sets = stored(full_sets(docs, best, words), "sets")
-    labels = joined_up(groups.select("id", *same, F.col("id").alias("component")),
+    labels = joined_up(groups.select("id", *same, "first", F.col("id").alias("component")),
                        confirmed(sets.select(F.col("id").alias("a"), "b", F.col("shingles").alias("set_a")), sets, percent))
     part = lambda c: labels.groupBy(F.col("id").alias(c)).agg(F.min("component").alias(f"in_{c}"))
     tried = sets.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
@@ -247,17 +250,31 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     labels = joined_up(labels, confirmed(rest, sets, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
     labels = joined_up(labels, crowded_links(docs, groups, labels, words, percent))
 
-    # Every row takes the component of its shingle set; rows that share an id then join theirs.
-    found = stored(sketches.select("id", "n_shingles", *same[:2]).join(labels.select(*same, "component"), same, "left")
-                   .select("id", "n_shingles", F.coalesce("component", "id").alias("component")), "found")
-    split = found.groupBy("id").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("id", "a")
-    found = joined_up(found, found.join(split, "id").select("a", F.col("component").alias("b")))
-    return found.select(real_id("id").alias("doc_id"), "n_shingles", real_id("component").alias("component_id"),
-                        (F.col("id") == F.col("component")).alias("kept"))
+    # Every row takes the first row of its shingle set's component; one without words stands alone.
+    firsts = labels.groupBy("component").agg(F.min("first").alias("ahead"))
+    ahead = labels.join(firsts, "component").select(*same, "ahead")
+    return (sketches.select("id", "row", *same).join(ahead, same, "left")
+            .select("id", "row", "n_shingles", F.coalesce("ahead", F.struct("id", "row")).alias("first")))
+
+
+def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
+
+    Texts whose sets of ``words``-word shingles (A-Z lower-cased) have at least
+    ``percent`` per cent of their union in common are linked, and ``component_id`` is
+    the smallest id that links reach. A text with fewer words is one shingle as a
+    whole. NULL texts and texts without words are linked with nothing. A NULL id comes
+    before all others, and its ``component_id`` is NULL. Different texts may share an id
+    or have none: they are linked only if they are similar, and ``kept`` marks one text of
+    each group, even where groups have the same ``component_id``. Rows with equal id and
+    text are marked alike. Other columns are not used."""
+    return _grouped(docs, words, percent).select(
+        real_id("id").alias("doc_id"), "n_shingles", real_id("first.id").alias("component_id"),
+        (F.col("first") == F.struct("id", "row")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows and columns of ``docs`` with one document left of each group of near copies,
-    the one with the smallest id. Rows that share this id count as one."""
-    kept = find_near_copies(docs, words, percent).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id")).distinct()
-    return keyed(docs).join(kept, "id").dropDuplicates(["id"]).select("doc.*")
+    the one with the smallest id. Rows with equal id and text count as one."""
+    kept = _grouped(docs, words, percent).where(F.col("first") == F.struct("id", "row")).select("id", "row").distinct()
+    return keyed(docs).join(kept, ["id", "row"]).dropDuplicates(["id", "row"]).select("doc.*")

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from borelog.llm.line_repeats import remove_repeated_lines
-from borelog.llm.near_copies import find_near_copies
+from borelog.llm.near_copies import drop_near_copies, find_near_copies
 from borelog.llm.packing import pack_documents
 from borelog.llm.passages import remove_repeated_passages
 from borelog.llm.quality import judge_quality
@@ -60,6 +60,17 @@ def test_near_copies_in_crowded_keys(spark):
     assert got == component
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    """Different texts under one id, or under none, are not copies of each other."""
+    rng = random.Random(6)
+    a, b, c, d, e = (corpus.prose(rng, 80, 10**6) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, a + " more"), (9, b + " more"), (10, d + " more"), (11, e), (7, c + " more")]
+    out = [r.text for r in drop_near_copies(corpus.frame(spark, rows)).collect()]
+    assert len(out) == 5 and {a, b, d, e} < set(out) and set(out) & {c, c + " more"}
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in find_near_copies(corpus.frame(spark, rows)).collect())
+    assert got == [(0, 0, True)] * 3 + [(7, 7, False)] + [(7, 7, True)] * 2 + [(8, 0, False), (9, 0, False), (10, 7, False), (11, 11, True)]
+
+
 def test_token_counts(docs):
     rows, df = docs
     tok = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
