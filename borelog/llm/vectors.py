@@ -115,18 +115,22 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     Vectors with a cosine of at least ``cosine``, in double precision, are linked, and
     ``component_id`` is the smallest id that links reach. A vector that is NULL, zero, or
     holds a NULL or non-finite component is linked with nothing, nor is one of another
-    length than the rest. Rows that share an id count as one vector, the greatest. Columns
-    other than ``vec_id`` and ``embedding`` are not used.
+    length than the rest. Different vectors may share an id or have none: each has its own
+    links, and ``kept`` marks one vector of each group, even where groups have the same
+    ``component_id``. Rows with equal id and vector count as one and are marked alike.
+    Columns other than ``vec_id`` and ``embedding`` are not used.
 
     The driver holds the pivots, about a sixteenth of the square root of the number of
     vectors."""
     given = vectors.select(F.coalesce(F.col("vec_id").cast("long"), F.lit(NO_ID)).alias("id"),
                            F.col("embedding").cast("array<double>").alias("embedding"))
+    given = given.withColumn("key", F.xxhash64("id", "embedding"))
     usable = given.where(F.size("embedding") > 0).where(~F.exists("embedding", lambda v: v.isNull()))
     size = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = given.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    own = F.struct("id", "key")
+    named = given.select("id", "key", F.lit(0).cast("long").alias("n_links"), own.alias("first"))
     if size is not None:
-        one = usable.where(F.size("embedding") == size["n"]).groupBy("id").agg(F.max("embedding").alias("embedding"))
+        one = usable.where(F.size("embedding") == size["n"]).groupBy(F.col("key").alias("id")).agg(F.first("embedding").alias("embedding"))
         chosen = one.orderBy(F.xxhash64("id")).limit(max(1, math.isqrt(size["count"]) // 16)).toArrow()
         _, pivots = _units(chosen["embedding"].combine_chunks())
         if not len(pivots):
@@ -141,9 +145,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         others = cells.select("cell", F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
         found = stored(cells.where("own").drop("own").join(others, "cell")
                        .mapInArrow(_links(cosine), "id long, n long, link long"), "vector-links")
-        linked = found.groupBy("id").agg(F.sum("n").alias("n_links"))
-        parts = components(found.select(F.col("id").alias("a"), F.col("link").alias("b")))
-        alone = (given.select("id").join(linked, "id", "left").join(parts, "id", "left")
-                 .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")))
-    return alone.select(real_id("id").alias("vec_id"), "n_links", real_id("component").alias("component_id"),
-                        (F.col("id") == F.col("component")).alias("kept"))
+        linked = found.groupBy(F.col("id").alias("key")).agg(F.sum("n").alias("n_links"))
+        parts = components(found.select(F.col("id").alias("a"), F.col("link").alias("b"))).withColumnRenamed("id", "key")
+        rows = stored(given.select("id", "key").join(linked, "key", "left").join(parts, "key", "left")
+                      .select("id", "key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "key").alias("component")), "linked")
+        firsts = rows.where("n_links > 0").groupBy("component").agg(F.min(own).alias("first"))
+        named = rows.join(firsts, "component", "left").select("id", "key", "n_links", F.coalesce("first", own).alias("first"))
+    return named.select(real_id("id").alias("vec_id"), "n_links", real_id("first.id").alias("component_id"),
+                        (F.col("first") == own).alias("kept"))

@@ -95,6 +95,16 @@ def test_vectors(spark):
     assert link_vectors(df.limit(0)).collect() == []
 
 
+def test_vectors_that_share_an_id(spark):
+    """Each vector under one id, or under none, has its own links."""
+    rows = [(None, [1.0, 0, 0, 0]), (None, [0, 1.0, 0, 0]), (3, [0, 0, 1.0, 0]), (3, [0, 0, 0, 1.0]), (3, [0, 0, 0, 1.0]),
+            (4, [1.0, 0.01, 0, 0]), (5, [0.01, 1.0, 0, 0]), (6, [0, 0, 1.0, 0.01]), (7, [0, 0, 0.01, 1.0]), (8, [1.0, 1, 1, 1])]
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in link_vectors(df).collect())
+    assert got == [(0, 1, 0, True)] * 2 + [(3, 1, 3, True)] * 3 + [
+        (4, 1, 0, False), (5, 1, 0, False), (6, 1, 3, False), (7, 1, 3, False), (8, 0, 8, True)]
+
+
 def test_licenses(spark):
     rng = random.Random(1)
     rows = [(i, "\n".join(corpus.prose(rng, 30) for _ in range(4))) for i in range(200)]
