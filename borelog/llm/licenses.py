@@ -1,6 +1,7 @@
 """Finding licence notices, and naming the licence family.
 
-Every paragraph is classified by logistic regression on hashed words and word pairs.
+Every paragraph, with its lines joined, and every single line is classified by logistic
+regression on hashed words and word pairs.
 The classifier is trained here: on pieces of the public notices below, and on
 paragraphs of the corpus itself as the unknown class. A held-out part of both sets
 the probability above which a family is named at all. A named family must then be
@@ -12,11 +13,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from borelog.llm.tables import real_id, texts
 
@@ -25,31 +28,103 @@ NOTICES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Apache License Version 2.0, January 2004",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "mit": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The MIT License",
+        "MIT License",
         "SPDX-License-Identifier: MIT",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "GNU GENERAL PUBLIC LICENSE",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+    ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "GNU LESSER GENERAL PUBLIC LICENSE",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "GNU AFFERO GENERAL PUBLIC LICENSE",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
+    "gfdl": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
+        "GNU Free Documentation License",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
+        "Licensed under the BSD license.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License.",
+        "ISC License",
+        "SPDX-License-Identifier: ISC",
+    ),
     "mozilla": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "eclipse": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "cddl": (
+        "The contents of this file are subject to the terms of the Common Development and Distribution License",
+        "Common Development and Distribution License",
+        "SPDX-License-Identifier: CDDL-1.0",
+    ),
+    "eupl": ("Licensed under the European Union Public Licence", "Licensed under the EUPL", "SPDX-License-Identifier: EUPL-1.2"),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation",
+        "Boost Software License - Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable",
+        "zlib License",
+        "SPDX-License-Identifier: Zlib",
+    ),
+    "artistic": ("Licensed under the Artistic License 2.0.", "The Artistic License 2.0", "SPDX-License-Identifier: Artistic-2.0"),
     "cc_noncommercial": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "cc_sharealike": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Creative Commons Attribution-ShareAlike 4.0 International",
+    ),
+    "cc_noderivatives": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ),
     "cc_attribution": (
         "Licensed under CC BY 4.0.",
@@ -58,17 +133,46 @@ NOTICES = {
     "public_domain": (
         "To the extent possible under law, the author has waived all copyright and related rights to this work (CC0).",
         "This work is in the public domain.",
+        "This is free and unencumbered software released into the public domain.",
+        "CC0 1.0 Universal",
     ),
     "all_rights_reserved": ("All rights reserved.", "Copyright. All rights reserved. No part of this may be reproduced without permission."),
 }
 FAMILIES = ("unknown", *NOTICES)
 
+#: Words and word pairs of which a notice of the family holds at least one. They tell
+#: apart families whose notices are otherwise alike.
+MARKS = {
+    "apache": ("apache license", "apache 2", "apache licence"),
+    "mit": ("mit license", "mit licence", "identifier mit", "person obtaining"),
+    "gpl": ("gnu general", "gpl"),
+    "lgpl": ("lesser general", "library general", "lgpl"),
+    "agpl": ("affero general", "agpl"),
+    "gfdl": ("free documentation", "gfdl"),
+    "bsd": ("bsd", "source and"),
+    "isc": ("isc license", "isc licence", "identifier isc", "or without"),
+    "mozilla": ("mozilla public", "mpl"),
+    "eclipse": ("eclipse public", "epl"),
+    "cddl": ("common development", "cddl"),
+    "eupl": ("european union", "eupl"),
+    "boost": ("boost software", "bsl", "or organization"),
+    "zlib": ("zlib", "as is"),
+    "artistic": ("artistic license", "artistic licence", "identifier artistic"),
+    "cc_noncommercial": ("attribution noncommercial", "attribution non", "by nc"),
+    "cc_sharealike": ("attribution sharealike", "attribution share", "by sa"),
+    "cc_noderivatives": ("attribution noderivatives", "attribution noderivs", "attribution no", "by nd"),
+    "cc_attribution": tuple(f"{a} {b}" for a in ("by", "attribution") for b in (1, 2, 3, 4)) + ("attribution license", "attribution international"),
+    "public_domain": ("public domain", "cc0", "waived all", "unlicense"),
+    "all_rights_reserved": ("rights reserved",),
+}
+
 FEATURES = 1 << 14
 #: Documents whose paragraphs teach the unknown class.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_PARAGRAPHS = 2000
 VARIANTS = 24
 CONFIRMED = 0.6
+WORD = re.compile(r"[^\W_]")
 
 
 def grams(text: Column) -> Column:
@@ -79,10 +183,31 @@ def grams(text: Column) -> Column:
     return F.concat(words, pairs)
 
 
+def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for id_, row, text in zip(*(batch[c].to_pylist() for c in ("id", "row", "text"))):
+            block: list[tuple[int, str]] = []
+            for at, line in enumerate([*(text or "").split("\n"), ""]):
+                if WORD.search(line):
+                    block.append((at, line))
+                    continue
+                rows += [(id_, row, k, block[0][0], False, x) for k, x in block]
+                if len(block) > 1:
+                    rows.append((id_, row, block[0][0], block[0][0], True, "\n".join(x for _, x in block)))
+                block = []
+        if rows:
+            yield pa.record_batch([pa.array(v, t) for v, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.string()))], ["id", "row", "paragraph", "block", "joined", "text"])
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``id, row, paragraph, text``: the lines of each text that hold a word, from 0."""
-    return (docs.select("id", "row", F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "text"))
-            .where(F.trim("text", F.lit(" \t\r")) != ""))
+    """``id, row, paragraph, block, joined, text``: the lines of each text that hold a word,
+    and the ``joined`` lines of each paragraph that has several. ``paragraph`` is the number
+    of the first line, from 0, and ``block`` that of the paragraph around it. Lines without
+    letters or digits, such as empty comment lines, part paragraphs."""
+    return docs.select("id", "row", "text").mapInArrow(
+        _paragraphs, "id long, row long, paragraph int, block int, joined boolean, text string")
 
 
 def notice_grams(notice: str) -> list[str]:
@@ -91,11 +216,15 @@ def notice_grams(notice: str) -> list[str]:
     return list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:])]))
 
 
-def containment(found: Column) -> Column:
-    """For each family, the largest part of one notice's grams that ``found`` holds."""
-    return F.array(F.lit(0.0), *[F.greatest(F.lit(0.0), *[
-        F.size(F.array_intersect(found, F.array(*map(F.lit, g)))) / len(g) for g in map(notice_grams, notices)])
-        for notices in NOTICES.values()])
+def containment(found: list[str]) -> list[float]:
+    """For each of ``FAMILIES``, the largest part of one notice's grams that ``found`` holds;
+    0 where it holds none of the family's marks."""
+    held = set(found)
+    return [0.0] + [max(len(g & held) / len(g) for g in notices) if held & marks else 0.0 for marks, notices in GRAMS]
+
+
+#: Marks and notices of each family, as sets of grams.
+GRAMS = [(set(MARKS[family]), [set(notice_grams(n)) for n in notices]) for family, notices in NOTICES.items()]
 
 
 def examples(seed: int = 11) -> list[tuple[str, float]]:
@@ -120,12 +249,14 @@ def _features() -> HashingTF:
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and the probability from which it names a family: on held-out
     paragraphs, fewer than one unknown in a thousand reaches it."""
-    spark = docs.sparkSession
-    unknown = (paragraphs(docs.orderBy(F.xxhash64("id", "row")).limit(SAMPLE_DOCUMENTS)).limit(SAMPLE_PARAGRAPHS)
-               .select("text", F.lit(0.0).alias("label")))
+    spark, similar = docs.sparkSession, F.udf(containment, "array<double>")
+    sample = paragraphs(docs.orderBy(F.xxhash64("id", "row")).limit(SAMPLE_DOCUMENTS)).limit(SAMPLE_PARAGRAPHS)
+    # No line of a paragraph that holds a notice is an example of other text.
+    closest = F.max(F.array_max("similar")).over(Window.partitionBy("id", "row", "block"))
+    unknown = (sample.withColumn("similar", similar(grams(F.col("text")))).withColumn("closest", closest)
+               .where(F.col("closest") < CONFIRMED).select("text", F.lit(0.0).alias("label")))
     known = spark.createDataFrame(examples(), "text string, label double")
     rows = (unknown.union(known).withColumn("grams", grams(F.col("text")))
-            .where((F.col("label") > 0) | (F.array_max(containment(F.col("grams"))) < CONFIRMED))
             .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
     rows = _features().transform(rows).select("features", "label", "held_out").coalesce(1).cache()
     model = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(rows.where("not held_out"))
@@ -137,7 +268,8 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, family, probability, similarity, text``: a row for every
-    paragraph that is a licence notice, ``paragraph`` counting lines from 0.
+    line that is a licence notice, ``paragraph`` counting lines from 0, and for every
+    paragraph that is one only with its lines joined, by its first line.
 
     ``similarity`` is the part of the closest notice's words and word pairs found in the
     paragraph. NULL and empty texts hold none; an empty table gives no rows. Rows that
@@ -146,11 +278,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     docs = texts(docs)
     model, least = train(docs)
     scored = model.transform(_features().transform(paragraphs(docs).withColumn("grams", grams(F.col("text")))))
-    chances = F.slice(vector_to_array("probability"), 2, len(FAMILIES))
-    named = (scored.select("id", "paragraph", "text", "grams", chances.alias("chances"))
-             .withColumn("probability", F.array_max("chances")).where(F.col("probability") >= least)
-             .withColumn("label", F.array_position("chances", F.col("probability")).cast("int")))
-    return (named.withColumn("similarity", F.element_at(containment(F.col("grams")), F.col("label") + 1))
-            .where(F.col("similarity") >= CONFIRMED)
+    similar = F.udf(containment, "array<double>")
+    # Related families share the probability, so the likeliest of those that the words confirm is named.
+    named = (scored.withColumn("chances", vector_to_array("probability")).where(1 - F.col("chances")[0] >= least)
+             .select("id", "row", "paragraph", "block", "joined", "text", "chances", similar("grams").alias("similar"))
+             .withColumn("best", F.array_max(F.filter(F.transform("similar", lambda s, i: F.struct(
+                 F.get("chances", i).alias("probability"), s.alias("similarity"), i.alias("label"))), lambda x: x["similarity"] >= CONFIRMED)))
+             .where(F.col("best").isNotNull()))
+    alone = F.max(~F.col("joined")).over(Window.partitionBy("id", "row", "block", "best.label"))
+    return (named.withColumn("alone", alone).where(~F.col("joined") | ~F.col("alone"))
             .select(real_id("id").alias("doc_id"), "paragraph",
-                    F.element_at(F.array(*map(F.lit, NOTICES)), F.col("label")).alias("family"), "probability", "similarity", "text"))
+                    F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("best.label") + 1).alias("family"),
+                    "best.probability", "best.similarity", "text"))

@@ -1,6 +1,7 @@
 """Source mixing, embedding links, licence notices and the pipeline."""
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -118,6 +119,27 @@ def test_licenses(spark):
     assert find_licenses(corpus.frame(spark, [])).collect() == []
 
 
+def test_wrapped_and_related_licenses(spark):
+    """Notices over several comment lines, headings, and families whose notices are nearly alike."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = [
+        ("gpl", gnu.format("")), ("lgpl", gnu.format("Lesser ")), ("agpl", gnu.format("Affero ")),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                "the following conditions are met:"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                "documentation files (the \"Software\"), to deal in the Software without restriction"),
+        ("mit", "MIT License"), ("gpl", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+        ("cc_sharealike", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")]
+    rng = random.Random(3)
+    rows = [(i, "\n".join(corpus.prose(rng, 30) for _ in range(4))) for i in range(100)]
+    rows += [(500 + k, f"{corpus.prose(rng, 25)}\n *\n" + textwrap.fill(t, 48, initial_indent=" * ", subsequent_indent=" * ") + "\n *\nend")
+             for k, (_, t) in enumerate(texts)]
+    got = {(r.doc_id, r.family) for r in find_licenses(corpus.frame(spark, rows)).collect()}
+    assert got == {(500 + k, family) for k, (family, _) in enumerate(texts)}
+
+
 def test_pipeline(spark, data_root):
     docs = corpus.read_documents(spark, data_root)
     before = docs
