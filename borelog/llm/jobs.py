@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borelog.llm.alignment import align_tokenizers
 from borelog.llm.licenses import find_licenses
 from borelog.llm.line_repeats import remove_repeated_lines
 from borelog.llm.mixing import mix_sources
@@ -14,9 +15,11 @@ from borelog.llm.packing import pack_documents
 from borelog.llm.passages import remove_repeated_passages
 from borelog.llm.quality import judge_quality
 from borelog.llm.secrets import find_secrets
+from borelog.llm.shards import even_tree, shard_documents, with_shard
 from borelog.llm.tables import read
 from borelog.llm.token_counts import count_tokens
 from borelog.llm.vectors import link_vectors
+from borelog.llm.whitening import whiten_vectors
 
 
 def tokenizer_path(name: str) -> str:
@@ -72,3 +75,19 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group of near copies it belongs to, by three-word shingles at 0.85."""
     return find_near_copies(read(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers overlap."""
+    return align_tokenizers(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents dealt to 16 shards, and where they lie with one shard more."""
+    tree = even_tree(regions=2, racks=2, shards=4)
+    return shard_documents(read(spark, data_dir, "documents"), tree, with_shard(tree))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its 16 leading principal components in units of their deviation."""
+    return whiten_vectors(read(spark, data_dir, "embeddings"), components=16)
