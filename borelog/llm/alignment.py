@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -36,8 +35,7 @@ from borelog.llm.token_counts import PRE_TOKEN, byte_alphabet
 from borelog.llm.words import blocks
 
 #: Distinct pieces whose tokens a task keeps at hand.
-REMEMBERED = 400_000
-BLOCK_BYTES = 1 << 22
+REMEMBERED = 200_000
 #: Links of a document are kept as numbers of this width.
 LINK = np.dtype("<u4")
 
@@ -199,53 +197,62 @@ class Digits:
         return text[used], np.cumsum(used.sum(axis=1))
 
 
-def _align(byte_level: str, pieces: str):
-    """Documents with their counts and links, then the id pairs of each block, by ``PLACED``."""
+NAMES, KINDS = zip(*(x.split() for x in PLACED.split(", ")))
+TYPES = [{"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[x] for x in KINDS]
+
+
+def _rows(n: int, **columns) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in zip(NAMES, TYPES)], NAMES)
+
+
+def _hashes(table: TokenTable, ids: list[np.ndarray], ends: list[np.ndarray], common: np.ndarray, upto: np.ndarray) -> list[str]:
+    """Per document the hash of its groups' text; ``upto`` counts the tokens of both
+    tokenizers up to each document."""
+    # tokens in the order of groups, first those of one tokenizer, then of the other
+    group_a, group_b = (np.searchsorted(common, e) for e in ends)
+    in_a, in_b = (np.append(0, np.cumsum(np.bincount(g, minlength=len(common)))) for g in (group_a, group_b))
+    order, after = np.empty(upto[-1], np.int32), np.full(upto[-1], ord(","), np.uint8)
+    order[np.arange(len(group_a)) + in_b[group_a]], order[np.arange(len(group_b)) + in_a[group_b + 1]] = ids
+    after[in_a[1:] + in_b[:-1] - 1], after[in_a[1:] + in_b[1:] - 1] = ord("|"), ord(";")
+    text, end = table.digits.join(order, after)
+    end = np.append(0, end)[upto]
+    return [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(end, end[1:])]
+
+
+def _placed(table: TokenTable, batch: pa.RecordBatch, block: int) -> list[pa.RecordBatch]:
+    """The documents of ``batch`` with their counts and links, then the id pairs of the block."""
+    cut, first = units(batch["text"])
+    coded = cut.dictionary_encode()
+    unit = table.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    wrong, rows = np.append(0, np.cumsum(~table.exact[unit])), batch.num_rows
+    whole = (wrong[first[1:]] == wrong[first[:-1]]) & (pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False) > 0)
+    unit, doc = unit[np.repeat(whole, np.diff(first))], np.repeat(np.arange(rows), np.diff(first) * whole)
+    ids = [side.tokens(unit) for side in (table.a, table.b)]
+    ends = [np.cumsum(side.size[own]) for side, own in zip((table.a, table.b), ids)]
+    n_a, n_b = (np.bincount(doc, side.n[unit], rows).astype(np.int64) for side in (table.a, table.b))
+    own = {"id": batch["id"], "block": np.full(rows, block), "n_a": n_a, "n_b": n_b}
+    if not len(unit):
+        return [_rows(rows, **own, n_groups=n_a, groups_sha256=[""] * rows)]
+    a, b, common = overlaps(*ends, n_a, n_b)
+    linked = pa.array(ids[0][a] << 32 | ids[1][b]).dictionary_encode()
+    number, pairs, doc = linked.indices.to_numpy(), len(linked.dictionary), np.repeat(np.arange(rows), n_a)[a]
+    # a document counts once for each of its pairs
+    seen = np.bincount(pc.unique(pa.array(doc * pairs + number)).to_numpy() % pairs, minlength=pairs)
+    by_use = np.argsort(-seen, kind="stable")  # common pairs get small numbers, which pack well
+    rank = np.empty(pairs, LINK)
+    rank[by_use] = np.arange(pairs)
+    links, upto = rank[number], np.append(0, np.cumsum(np.bincount(doc, minlength=rows)))
+    groups = np.diff(np.searchsorted(common, np.append(0, np.append(0, ends[0])[np.cumsum(n_a)]), side="right"))
+    return [_rows(rows, **own, n_groups=groups, groups_sha256=_hashes(table, ids, ends, common, np.append(0, np.cumsum(n_a + n_b))),
+                  links=[packed(links[i:j]) for i, j in zip(upto, upto[1:])]),
+            _rows(pairs, block=np.full(pairs, block), number=np.arange(pairs, dtype=np.int32), pair=linked.dictionary.take(pa.array(by_use)), docs=seen[by_use])]
+
 
+def _align(byte_level: str, pieces: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, names = _table(byte_level, pieces), [x.split()[0] for x in PLACED.split(", ")]
-        types = [{"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[x.split()[1]] for x in PLACED.split(", ")]
-        made = lambda n, **columns: pa.record_batch([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in zip(names, types)], names)
-        for k, batch in enumerate(blocks(batches, most=BLOCK_BYTES)):
-            block = (TaskContext.get().partitionId() << 32) + k
-            cut, first = units(batch["text"])
-            coded = cut.dictionary_encode()
-            unit = table.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-            wrong = np.append(0, np.cumsum(~table.exact[unit]))
-            whole = (wrong[first[1:]] == wrong[first[:-1]]) & (pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False) > 0)
-            unit, doc = unit[np.repeat(whole, np.diff(first))], np.repeat(np.arange(len(whole)), np.diff(first) * whole)
-            ids = [side.tokens(unit) for side in (table.a, table.b)]
-            ends = [np.cumsum(side.size[own]) for side, own in zip((table.a, table.b), ids)]
-            n_a, n_b = (np.bincount(doc, side.n[unit], len(whole)).astype(np.int64) for side in (table.a, table.b))
-            if not len(unit):
-                yield made(len(whole), id=batch["id"], block=np.full(len(whole), block), n_a=n_a, n_b=n_b, n_groups=n_a, groups_sha256=[""] * len(whole))
-                continue
-            a, b, common = overlaps(*ends, n_a, n_b)
-            doc_a = np.repeat(np.arange(len(whole)), n_a)
-            linked = pa.array(ids[0][a] << 32 | ids[1][b]).dictionary_encode()
-            number, per_doc = linked.indices.to_numpy().astype(np.int64), np.bincount(doc_a[a], minlength=len(whole))
-            # links run through the documents in order; a document counts once for each of its pairs
-            once = pc.unique(pa.array(doc_a[a] * len(linked.dictionary) + number)).to_numpy() % len(linked.dictionary)
-            seen = np.bincount(once, minlength=len(linked.dictionary))
-            by_use = np.argsort(-seen, kind="stable")  # common pairs get small numbers, which pack well
-            rank = np.empty_like(by_use)
-            rank[by_use] = np.arange(len(by_use))
-            links, upto = rank[number].astype(LINK), np.cumsum(per_doc)
-            # tokens in the order of groups, first those of one tokenizer, then of the other
-            group_a, group_b = (np.searchsorted(common, e) for e in ends)
-            in_a, in_b = (np.append(0, np.cumsum(np.bincount(g, minlength=len(common)))) for g in (group_a, group_b))
-            order, after = np.empty(len(group_a) + len(group_b), np.int64), np.full(len(group_a) + len(group_b), ord(","), np.uint8)
-            order[np.arange(len(group_a)) + in_b[group_a]], order[np.arange(len(group_b)) + in_a[group_b + 1]] = ids
-            after[in_a[1:] + in_b[:-1] - 1], after[in_a[1:] + in_b[1:] - 1] = ord("|"), ord(";")
-            text, end = table.digits.join(order, after)
-            end = np.append(0, end)[np.append(0, np.cumsum(n_a + n_b))]
-            group_doc = doc_a[in_a[1:] - 1]
-            yield made(len(whole), id=batch["id"], block=np.full(len(whole), block), n_a=n_a, n_b=n_b, n_groups=np.bincount(group_doc, minlength=len(whole)),
-                       groups_sha256=[hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(end, end[1:])],
-                       links=[packed(links[j - n:j]) for j, n in zip(upto, per_doc)])
-            yield made(len(seen), block=np.full(len(seen), block), number=np.arange(len(seen), dtype=np.int32),
-                       pair=linked.dictionary.take(pa.array(by_use)), docs=seen[by_use])
+        table = _table(byte_level, pieces)
+        for k, batch in enumerate(blocks(batches)):
+            yield from _placed(table, batch, (TaskContext.get().partitionId() << 32) + k)
 
     return run
 
