@@ -191,3 +191,10 @@ def depth_step_audit(df: DataFrame, decimals: int = 2, gap_factor: float = 1.5)
         expected.alias("expected"), (expected - F.col("depths")).alias("missing"),
         F.when(F.col("step").isNotNull(), F.col("gaps")).cast("long").alias("gaps"),
     )
+
+
+def stored_counts(rows: DataFrame, layer: str) -> DataFrame:
+    """Per day and well of a stored table: its rows, and its samples (distinct ``seq``)."""
+    return (rows.groupBy("log_date", "well_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("seq").alias("samples"))
+            .select(F.lit(layer).alias("layer"), "log_date", "well_id", "rows", "samples"))

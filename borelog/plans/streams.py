@@ -10,8 +10,8 @@ source with the one-second trigger.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from borelog.plans import EXAMPLE_RUN_DATE
-from borelog.schema import SAMPLE_TOPIC, TOPIC_SCHEMA
-from borelog.sources import tables
+from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA, SAMPLE_TOPIC, TOPIC_SCHEMA
+from borelog.sources.streamed import StreamedTable
 from borelog.streaming import consumer as C
 from borelog.streaming.runner import run_to_end, start_foreach, start_sink
 from borelog.workspace import fresh_dir, fresh_name
@@ -64,13 +64,25 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str, work: str = None) -
         "well_id", "messages", "decoded", "with_depth")
 
 
-def start_consumer(messages: DataFrame, run_date, raw: str, enriched: str, checkpoint: str,
+def start_consumer(messages: DataFrame, run_date, raw, enriched, checkpoint: str,
                    trigger=None, horizon: str = None):
-    """Start the topic consumer writing the raw and enriched daily tables."""
+    """Start the topic consumer writing the raw and enriched daily tables, each given as a
+    ``StreamedTable`` or a folder."""
     rows = C.decoded_rows(C.unique_messages(messages, horizon), run_date)
     return start_foreach(rows, C.DualSink(raw, enriched), checkpoint, trigger)
 
 
+def daily_tables(spark: SparkSession, namespace: str, location: str) -> tuple[StreamedTable, StreamedTable]:
+    """The raw and the enriched table of streamed samples, created if absent. Their rows can
+    be queried by name, as ``<namespace>.well_logs`` and ``<namespace>.petrophysics``, after
+    each micro-batch."""
+    made = (StreamedTable(f"{namespace}.well_logs", f"{location}/well_logs", SAMPLE_SCHEMA),
+            StreamedTable(f"{namespace}.petrophysics", f"{location}/petrophysics", ENRICHED_SCHEMA))
+    for table in made:
+        table.create(spark)
+    return made
+
+
 def topic_to_daily_tables(spark: SparkSession, data_dir: str, run_date=EXAMPLE_RUN_DATE,
                           work: str = None, namespace: str = None) -> DataFrame:
     """Consume the topic into the raw and enriched daily tables (created if
@@ -78,11 +90,6 @@ def topic_to_daily_tables(spark: SparkSession, data_dir: str, run_date=EXAMPLE_R
     fresh folder under a namespace of their own."""
     if work is None:
         work, namespace = fresh_dir(spark, "consumer"), namespace or fresh_name("wells")
-    namespace = namespace or "wells"
-    paths = tables.ensure_tables(spark, namespace, f"{work}/tables",
-                                 partition_by=("batch_id", "log_date"))
-    q = start_consumer(topic_messages(spark, data_dir), run_date, paths["raw"], paths["enriched"],
-                       f"{work}/checkpoint", DRAIN)
-    run_to_end(q)
-    tables.register_partitions(spark, f"{namespace}.well_logs", f"{namespace}.petrophysics")
-    return C.read_daily(spark, paths["enriched"], enriched=True)
+    raw, enriched = daily_tables(spark, namespace or "wells", f"{work}/tables")
+    run_to_end(start_consumer(topic_messages(spark, data_dir), run_date, raw, enriched, f"{work}/checkpoint", DRAIN))
+    return spark.table(enriched.name)

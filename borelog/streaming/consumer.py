@@ -14,6 +14,7 @@ from borelog.operators.audit import distinct_messages, message_counts, quarantin
 from borelog.operators.enrich import enrich_samples
 from borelog.operators.messages import decode_messages
 from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA
+from borelog.sources.streamed import StreamedTable
 from borelog.sources.tables import write_batch
 from borelog.streaming.runner import run_together
 
@@ -54,8 +55,16 @@ def enriched_stream(messages: DataFrame, horizon: str = None) -> DataFrame:
     return enrich_samples(decoded_rows(unique_messages(messages, horizon)))
 
 
+def _write(rows: DataFrame, target, batch_id: int) -> None:
+    if isinstance(target, StreamedTable):
+        target.write_batch(rows, batch_id)
+    else:
+        write_batch(rows, target, batch_id)
+
+
 class DualSink:
-    """``foreachBatch`` function writing a batch to the raw and enriched tables.
+    """``foreachBatch`` function writing a batch to the raw and enriched tables, each a
+    ``StreamedTable`` or the path of a folder.
 
     Returns nothing; ``then`` (optional) receives the enriched batch."""
 
@@ -67,8 +76,8 @@ class DualSink:
         try:
             enriched = enrich_samples(rows).select(*ENRICHED_COLUMNS)
             then = None if self.then is None else (lambda: self.then(enriched, batch_id))
-            run_together(lambda: write_batch(rows, self.raw, batch_id),
-                         lambda: write_batch(enriched, self.enriched, batch_id),
+            run_together(lambda: _write(rows, self.raw, batch_id),
+                         lambda: _write(enriched, self.enriched, batch_id),
                          then)
         finally:
             rows.unpersist()
