@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from borelog.functions.codec import json_encode as encode
 from borelog.functions.readings import porosity as phi, water_saturation as sw
 from borelog.operators import enrich as E, views as V
-from borelog.operators.messages import decode_messages
+from borelog.operators.messages import decode_messages, repaired_messages
 from borelog.plans import EXAMPLE_RUN_DATE, load
 from borelog.schema import CURVES, SAMPLE_SCHEMA
+from borelog.workspace import fresh_dir
 
 _SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]
 
@@ -26,6 +27,15 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(load(spark, data_dir, "log_messages")).drop("seq")
 
 
+def message_repair_backfill(spark: SparkSession, data_dir: str, table: str = None) -> DataFrame:
+    """Samples recovered from messages that name or write numbers differently, written to a
+    table of their own (``table``, replaced as a whole, or a fresh folder) and read back."""
+    repaired = repaired_messages(load(spark, data_dir, "log_messages"))
+    table = table or fresh_dir(spark, "repaired_samples")
+    repaired.write.mode("overwrite").parquet(table)
+    return spark.read.schema(repaired.schema).parquet(table)
+
+
 def valid_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which formula inputs of each sample are usable, and how many curves are."""
     return E.reading_flags(samples(spark, data_dir))

@@ -4,6 +4,7 @@ own JSON parser over every message of the sample topic."""
 import json
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from borelog.functions.codec import is_json_object, json_decode_struct, json_encode
 from borelog.operators.audit import message_counts, message_quarantine
-from borelog.operators.messages import decode_messages
+from borelog.operators.messages import decode_messages, repaired_messages
 from borelog.schema import CURVES
 
 CASES = [
@@ -140,7 +141,10 @@ def test_exactly_one_object_and_top_level_fields(spark):
         '{"depth":1}x}': (False, None), '{"depth":1},{"depth":2}': (False, None), '{"depth":1}]': (False, None),
         '"{a"': (False, None), "": (False, None), '{"depth":1},"x': (False, None),
         '{"depth":NaN,"x":{"depth":"a"}}': (True, nan), '{"depth":"NaN"}': (True, None), '{"depth" : "-Infinity"}': (True, None),
-        '{"note":"depth: NaN","depth":2}': (True, 2.0),
+        '{"note":"depth: NaN","depth":2}': (True, 2.0), '{"note":": \'NaN\' ","depth":1.5}': (True, 1.5), "{'depth':1.5}": (False, None),
+        '{"depth":-INF}': (False, None), '{"depth":+Infinity}': (False, None), '{"a":"+INF","depth":-Infinity}': (True, -math.inf),
+        '{"a":"NaN","depth":NaN}': (True, nan), '{"depth":"NaN","depth":3}': (True, 3.0), '{"depth":"+Infinity","a":1}': (True, None),
+        '{"a":"\\"+INF","depth":4}': (True, 4.0),
     }
     from borelog.functions.codec import is_json_object, json_decode_struct
 
@@ -148,3 +152,38 @@ def test_exactly_one_object_and_top_level_fields(spark):
     for r in df.select("t", is_json_object("t").alias("ok"), json_decode_struct("t")["depth"].alias("depth")).collect():
         ok, depth = cases[r.t]
         assert r.ok == ok and (r.depth == depth or (depth != depth and r.depth != r.depth)), r
+
+
+NUMBER_TEXT = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", re.I | re.A)
+
+
+def python_repair(raw: bytes):
+    """The strict readings of a message, completed from its fields in text order."""
+    _, curves = python_decode(raw)
+    repaired = 0
+    for i, c in enumerate(CURVES):
+        if curves[i] is None:
+            for name, v in json.loads(raw, object_pairs_hook=list):
+                text = v.strip() if isinstance(v, str) else None
+                ok = bool(NUMBER_TEXT.fullmatch(text)) if text is not None else isinstance(v, (int, float)) and not isinstance(v, bool)
+                if ok and len(name) == len(c) and name.isascii() and name.lower() == c:
+                    curves[i], repaired = float(np.float32(float(v))), repaired + 1
+                    break
+    return curves, repaired
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_repair(spark, data_root, folder):
+    # made-up messages with repeated, oddly cased and oddly typed fields
+    made = ['{"Depth":"x","DEPTH":" 8,1 ","dePTH":"\t81.5 ","depth":"9"}', '{"depth":"NaN","DEPTH":NaN}', '{"depth":null,"R15P":true,"r15P":".5e1"}',
+            '{"\u212aey":1,"depth":1}', '{"depth":"7","depth":8}', "{}", '[{"DEPTH":1}]', '{"DEPTH":{"depth":2},"Depth":[3]}', '{"DEPTH":1e400}']
+    given = spark.read.parquet(os.path.join(data_root, folder, "log_messages.parquet")).select("partition", "offset", "key", "value")
+    msgs = given.union(spark.createDataFrame([(-1, i, None, t.encode()) for i, t in enumerate(made)], given.schema))
+    want = {}
+    for r in msgs.collect():
+        if python_decode(bytes(r["value"]))[0] is not None:
+            curves, repaired = python_repair(bytes(r["value"]))
+            if repaired:
+                want[r["partition"], r["offset"]] = (None if r["key"] is None else bytes(r["key"]).decode(), *map(norm, curves), repaired)
+    got = {(r["partition"], r["offset"]): (r["well_id"], *[norm(r[c]) for c in CURVES], r["repaired"]) for r in repaired_messages(msgs).collect()}
+    assert got == want and len(want) > 4
