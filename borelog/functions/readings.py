@@ -49,6 +49,12 @@ def masked(c, sentinel: float = SENTINEL) -> Column:
     return F.when(~((c == F.lit(sentinel)) | F.isnan(c)), c)
 
 
+def finite_reading(c, sentinel: float = SENTINEL) -> Column:
+    """The reading with the sentinel, NaN and the infinities turned into NULL; zero stays."""
+    c = _col(c)
+    return F.when((F.abs(c) < F.lit(float("inf"))) & (c != F.lit(sentinel)), c)
+
+
 def masked_columns(names, sentinel: float = SENTINEL) -> dict:
     """``{name: masked(name)}`` for ``DataFrame.withColumns``."""
     return {n: masked(n, sentinel) for n in names}

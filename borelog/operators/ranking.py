@@ -104,3 +104,17 @@ def group_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
         frac = F.max(x - F.floor(x))
         aggs.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(f"q{i}"))
     return picked.groupBy(*keys).agg(*aggs)
+
+
+def with_next(df: DataFrame, by, value: str, out: str, width: float) -> DataFrame:
+    """Distinct ``by, value`` rows plus ``out``, the next larger value of the group (NULL for
+    the largest).
+
+    Groups are cut into blocks of ``width``; a table of each block's smallest value carries
+    the order over to the next block, so no window spans a whole group."""
+    by = list(by)
+    rows = df.select(*by, value, F.floor(F.col(value) / F.lit(width)).alias("_blk")).distinct()
+    later = F.lead("_min").over(Window.partitionBy(*by).orderBy("_blk"))
+    blocks = rows.groupBy(*by, "_blk").agg(F.min(value).alias("_min")).select(*by, "_blk", later.alias("_later"))
+    inside = F.lead(value).over(Window.partitionBy(*by, "_blk").orderBy(value))
+    return rows.join(blocks, [*by, "_blk"]).select(*by, value, F.coalesce(inside, "_later").alias(out))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borelog.operators import audit as A
+from borelog.operators import audit as A, checks as K
 from borelog.plans import load
 from borelog.plans.samples import samples
 
@@ -59,6 +59,16 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = Non
     return spark.read.parquet(quarantine)
 
 
+def header_depth_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well, the header's start, stop and step against the logged depths."""
+    return K.header_depth_check(samples(spark, data_dir), load(spark, data_dir, "header_loads"))
+
+
+def repeat_pass_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and curve, how far readings logged again at a depth differ from the earlier ones."""
+    return K.repeat_pass_check(samples(spark, data_dir))
+
+
 def depth_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well: logged depth step, expected and missing depths, coverage breaks."""
     return A.depth_step_audit(samples(spark, data_dir))

@@ -40,6 +40,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ingest_counts(load(spark, data_dir, "las_lines"))
 
 
+def las_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters in the header sections of LAS files."""
+    return L.las_parameters(load(spark, data_dir, "las_lines"))
+
+
 def las_rejected_lines(spark: SparkSession, data_dir: str, quarantine: str = None) -> DataFrame:
     """Rejected candidate lines, written to a quarantine table and read back."""
     quarantine = quarantine or fresh_dir(spark, "las_quarantine")

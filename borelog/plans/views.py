@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from borelog.functions.readings import masked
 from borelog.operators import curves as C, stats as S, views as V
 from borelog.operators.enrich import enrich_samples
+from borelog.operators.resample import resample_curves
 from borelog.plans import EXAMPLE_DAY, load
 from borelog.plans.samples import samples
 from borelog.schema import CURVES, DERIVED
@@ -93,6 +94,11 @@ def label_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_curves(long_df, load(spark, data_dir, "curve_catalog"))
 
 
+def curve_resample(spark: SparkSession, data_dir: str, step: float = 0.5, max_gap: float = 2.0) -> DataFrame:
+    """The curves of all wells on one depth grid, interpolated over gaps of up to ``max_gap`` feet."""
+    return resample_curves(samples(spark, data_dir), step, max_gap)
+
+
 def curve_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's header parameters with the value as text."""
     return C.curve_header(load(spark, data_dir, "well_headers"))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["well_logs", "log_messages", "las_lines", "well_headers", "curve_catalog", "page_cursors"]
+TABLES = ["well_logs", "log_messages", "las_lines", "well_headers", "header_loads", "curve_catalog", "page_cursors"]
 
 
 def data_root() -> str:
