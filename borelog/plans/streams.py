@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from borelog.plans import EXAMPLE_RUN_DATE
 from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA, SAMPLE_TOPIC, TOPIC_SCHEMA
 from borelog.sources.streamed import StreamedTable
-from borelog.streaming import consumer as C
+from borelog.streaming import consumer as C, rates as R
 from borelog.streaming.runner import run_to_end, start_foreach, start_sink
 from borelog.workspace import fresh_dir, fresh_name
 
@@ -64,6 +64,15 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str, work: str = None) -
         "well_id", "messages", "decoded", "with_depth")
 
 
+def stream_penetration_rate(spark: SparkSession, data_dir: str, work: str = None) -> DataFrame:
+    """Per well and ten-minute window of the topic: depth gained and feet per hour. Run again
+    with the same ``work`` folder, the stream goes on from its checkpoint."""
+    work = work or fresh_dir(spark, "penetration")
+    windows = R.depth_windows(topic_messages(spark, data_dir))
+    run_to_end(start_foreach(windows, C.LatestRows(f"{work}/out"), f"{work}/checkpoint", DRAIN, output_mode="update"))
+    return R.penetration_rates(C.latest_per_key(spark, f"{work}/out", "well_id", "window_start"))
+
+
 def start_consumer(messages: DataFrame, run_date, raw, enriched, checkpoint: str,
                    trigger=None, horizon: str = None):
     """Start the topic consumer writing the raw and enriched daily tables, each given as a

@@ -106,10 +106,10 @@ class LatestRows:
         write_batch(batch, self.path, batch_id, ())
 
 
-def latest_per_key(spark: SparkSession, path: str, key: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, *keys: str) -> DataFrame:
     rows = spark.read.parquet(path)
     cols = [c for c in rows.columns if c != "batch_id"]
-    return (rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
             .select([F.col("_r")[c].alias(c) for c in cols]))
 
 

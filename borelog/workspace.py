@@ -6,6 +6,7 @@ space take a fresh, uniquely named folder under it.
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,17 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def publish_partitions(spark: SparkSession, staging: str, key: str, folder: str) -> None:
+    """Move the single file of each ``key=<name>`` folder in ``staging`` to ``folder/<name>``.
+    A file that is there already is an error."""
+    fs, target = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(target)
+    for part in list_names(spark, staging):
+        if part.startswith(f"{key}="):
+            source, = [s.getPath() for s in fs.listStatus(path(path(staging), part)) if not s.getPath().getName().startswith((".", "_"))]
+            to = path(target, unquote(part[len(key) + 1:]))
+            if fs.exists(to) or not fs.rename(source, to):
+                raise FileExistsError(to.toString())
