@@ -41,7 +41,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = Non
                        passed: str = None) -> DataFrame:
     """Split the messages: failing ones (with the reason) go to a quarantine
     table, the others, unchanged, to a table of clean messages that the
-    sample tables are fed from. Returns the quarantine table."""
+    sample tables are fed from. Returns the failing ones."""
     from borelog.streaming.runner import run_together
     from borelog.workspace import fresh_dir
 
@@ -50,13 +50,13 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str = Non
     tagged = A.distinct_messages(load(spark, data_dir, "log_messages")).withColumn(
         "reason", A.quarantine_reason()).persist()
     try:
-        bad = tagged.where("reason IS NOT NULL").select("partition", "offset", "key", "value", "reason")
+        bad = tagged.where("reason IS NOT NULL").select("partition", "offset", "key", "value", "reason").checkpoint()
         good = tagged.where("reason IS NULL").drop("reason")
         run_together(lambda: bad.write.mode("append").parquet(quarantine),
                      lambda: good.write.mode("append").parquet(passed))
     finally:
         tagged.unpersist()
-    return spark.read.parquet(quarantine)
+    return bad
 
 
 def header_depth_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,10 +46,11 @@ def las_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def las_rejected_lines(spark: SparkSession, data_dir: str, quarantine: str = None) -> DataFrame:
-    """Rejected candidate lines, written to a quarantine table and read back."""
+    """Rejected candidate lines, also appended to a quarantine table."""
     quarantine = quarantine or fresh_dir(spark, "las_quarantine")
-    L.las_rejected_lines(load(spark, data_dir, "las_lines")).write.mode("append").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    rejected = L.las_rejected_lines(load(spark, data_dir, "las_lines")).checkpoint()
+    rejected.write.mode("append").parquet(quarantine)
+    return rejected
 
 
 def las_to_samples(spark: SparkSession, data_dir: str, raw_table: str = None,
@@ -63,11 +64,10 @@ def las_to_samples(spark: SparkSession, data_dir: str, raw_table: str = None,
     raw_table = raw_table or fresh_dir(spark, "raw")
     counts_table = counts_table or fresh_dir(spark, "las_ingest_counts")
     day = F.current_date() if run_date is None else F.lit(run_date).cast("date")
-    samples = L.las_samples(lines).withColumn("log_date", day)
+    samples = L.las_samples(lines).withColumn("log_date", day).checkpoint()
     samples.write.mode("append").partitionBy("log_date").parquet(raw_table)
     L.ingest_counts(lines).withColumn("log_date", day).write.mode("append").parquet(counts_table)
-    stored = spark.read.parquet(raw_table)
-    return stored.select("well_id", "file_name", "seq", *CURVES)
+    return samples.select("well_id", "file_name", "seq", *CURVES)
 
 
 def las_publish(spark: SparkSession, data_dir: str, topic_path: str = None,

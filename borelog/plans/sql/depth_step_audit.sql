@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT DISTINCT well_id, CASE WHEN depth = -99925e-2 OR isnan(depth) THEN NULL ELSE depth END AS depth FROM well_logs
+  SELECT DISTINCT well_id, CASE WHEN depth = -999.25 OR isnan(depth) THEN NULL ELSE depth END AS depth FROM well_logs
 ), m AS (SELECT * FROM d WHERE depth IS NOT NULL),
 s AS (SELECT well_id, round(depth - lag(depth) OVER (PARTITION BY well_id ORDER BY depth), 2) AS gap FROM m),
 h AS (SELECT well_id, gap, count(*) AS n FROM s WHERE gap IS NOT NULL GROUP BY well_id, gap),

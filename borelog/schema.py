@@ -55,17 +55,3 @@ LAS_LINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
-
-CURVE_CATALOG_SCHEMA = T.StructType([
-    T.StructField("curve", T.StringType()),
-    T.StructField("descr", T.StringType()),
-    T.StructField("unit", T.StringType()),
-    T.StructField("track", T.IntegerType()),
-    T.StructField("scale", T.StringType()),
-    T.StructField("lo", T.DoubleType()),
-    T.StructField("hi", T.DoubleType()),
-    T.StructField("overlay", T.BooleanType()),
-])
-
-# Statistics of one (well, curve): the layout of every statistics result.
-STATS_COLUMNS = ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]

@@ -10,6 +10,7 @@ Tables written by the streaming consumer carry a second partition level,
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA
+from borelog.workspace import append_partitions, fresh_dir
 
 
 def ensure_tables(spark: SparkSession, namespace: str, location: str,
@@ -35,13 +36,6 @@ def ensure_tables(spark: SparkSession, namespace: str, location: str,
             "enriched": table_location(spark, f"{namespace}.{enriched}")}
 
 
-def register_partitions(spark: SparkSession, *table_names: str) -> None:
-    """Make the partitions written to the tables' folders so far visible by name."""
-    for name in table_names:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {name}")
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]
@@ -53,10 +47,10 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 
 def _append_days(df: DataFrame, target: str) -> None:
     """One append for each ``log_date``, in date order, so that a reader that sees a day
-    also sees all earlier ones. The driver holds the list of days."""
-    for (day,) in df.select("log_date").distinct().orderBy("log_date").collect():
-        (df.where(F.col("log_date").eqNullSafe(F.lit(day).cast("date")))
-         .write.mode("append").partitionBy("log_date").parquet(target))
+    also sees all earlier ones. The rows are written once, and their files then moved."""
+    staging = fresh_dir(df.sparkSession, "appended")
+    df.write.partitionBy("log_date").parquet(staging)
+    append_partitions(df.sparkSession, staging, target)
 
 
 def append_raw(df: DataFrame, target: str) -> None:
@@ -82,13 +76,6 @@ def scan_daily(spark: SparkSession, target: str, day, schema=SAMPLE_SCHEMA) -> D
     return read_table(spark, target, schema).where(F.col("log_date") == F.lit(day).cast("date"))
 
 
-def overwrite_days(df: DataFrame, target: str, schema=ENRICHED_SCHEMA) -> None:
-    """Replace the ``log_date`` partitions present in ``df``; others stay."""
-    (_conform(df, schema).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_date").parquet(target))
-
-
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by=("log_date",)) -> None:
     """Write one micro-batch so that writing it again replaces it: the rows go
     to the batch's own folder ``batch_id=N`` (partitioned inside by

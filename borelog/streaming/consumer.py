@@ -17,6 +17,7 @@ from borelog.schema import ENRICHED_SCHEMA, SAMPLE_SCHEMA
 from borelog.sources.streamed import StreamedTable
 from borelog.sources.tables import write_batch
 from borelog.streaming.runner import run_together
+from borelog.workspace import read_stored
 
 SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]
 ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
@@ -84,8 +85,9 @@ class DualSink:
 
 
 def read_daily(spark: SparkSession, path: str, enriched: bool = False) -> DataFrame:
-    cols = ENRICHED_COLUMNS if enriched else SAMPLE_COLUMNS
-    return spark.read.parquet(path).select(*cols)
+    """A daily table written by batches, without their numbers."""
+    schema = ENRICHED_SCHEMA if enriched else SAMPLE_SCHEMA
+    return read_stored(spark, path, schema).select(*schema.fieldNames())
 
 
 def running_counts(messages: DataFrame, horizon: str = None) -> DataFrame:

@@ -111,12 +111,3 @@ class LiveTail:
         stats = curve_stats(view, self.stats_columns, mask=False, quartiles="grouped")
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("well_id").parquet(self.stats_out))
-
-
-def read_output(spark, path: str, columns) -> DataFrame:
-    """An output table of the tail, or an empty result when nothing was written."""
-    from borelog.workspace import path_exists
-
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select(*columns)

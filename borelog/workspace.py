@@ -8,7 +8,7 @@ space take a fresh, uniquely named folder under it.
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +47,26 @@ def list_names(spark: SparkSession, path: str):
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet files with ``schema``; no rows where nothing was ever written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_partitions(spark: SparkSession, staging: str, target: str) -> None:
+    """Move the files in the partition folders of ``staging`` to the same folders of
+    ``target``, one folder after the other in order of their names."""
+    fs, to = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(to)
+    for part in sorted(n for n in list_names(spark, staging) if "=" in n):
+        fs.mkdirs(path(to, part))
+        for file in fs.listStatus(path(path(staging), part)):
+            if not fs.rename(file.getPath(), path(path(to, part), file.getPath().getName())):
+                raise OSError(f"could not move {file.getPath().toString()} to {target}")
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote earlier in the same run."""
     fs, p = _fs(spark, path)
