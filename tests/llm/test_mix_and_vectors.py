@@ -76,6 +76,7 @@ def test_vectors(spark):
     centres = rng.normal(size=(40, 12))
     x = np.concatenate([centres[i % 40] + rng.normal(size=12) * rng.choice([0.05, 0.2, 1.0]) for i in range(1500)]).reshape(-1, 12)
     x[10] = x[11] * 3
+    x[20:60] = x[20]
     rows = [(i + 1, v.tolist()) for i, v in enumerate(x)]
     rows += [(0, None), (2000, []), (2001, [0.0] * 12), (2002, [float("nan"), *x[0][1:].tolist()]), (2003, [None, *x[0][1:].tolist()]),
              (2004, [float("inf"), *x[0][1:].tolist()]), (None, x[0].tolist())]
