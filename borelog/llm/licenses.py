@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, functions as F
 
 from borelog.llm.tables import real_id, texts
+from borelog.llm.words import blocks
 
 #: Public notices by which works declare their licence.
 NOTICES = {
@@ -172,59 +175,54 @@ SAMPLE_DOCUMENTS = 300
 SAMPLE_PARAGRAPHS = 2000
 VARIANTS = 24
 CONFIRMED = 0.6
-WORD = re.compile(r"[^\W_]")
+WORDS = re.compile(r"[^\W_]+")
 
 
-def grams(text: Column) -> Column:
-    """Lower-case words, and pairs of neighbouring words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+def notice_grams(notice: str) -> set[str]:
+    """The words of a notice, and its pairs of neighbouring words."""
+    words = WORDS.findall(notice.lower())
+    return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for id_, row, text in zip(*(batch[c].to_pylist() for c in ("id", "row", "text"))):
-            block: list[tuple[int, str]] = []
-            for at, line in enumerate([*(text or "").split("\n"), ""]):
-                if WORD.search(line):
-                    block.append((at, line))
-                    continue
-                rows += [(id_, row, k, block[0][0], False, x) for k, x in block]
-                if len(block) > 1:
-                    rows.append((id_, row, block[0][0], block[0][0], True, "\n".join(x for _, x in block)))
-                block = []
-        if rows:
-            yield pa.record_batch([pa.array(v, t) for v, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.string()))], ["id", "row", "paragraph", "block", "joined", "text"])
-
-
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``id, row, paragraph, block, joined, text``: the lines of each text that hold a word,
-    and the ``joined`` lines of each paragraph that has several. ``paragraph`` is the number
-    of the first line, from 0, and ``block`` that of the paragraph around it. Lines without
-    letters or digits, such as empty comment lines, part paragraphs."""
-    return docs.select("id", "row", "text").mapInArrow(
-        _paragraphs, "id long, row long, paragraph int, block int, joined boolean, text string")
+#: Marks and notices of each family, as sets of grams, and all of them together.
+GRAMS = [(set(MARKS[family]), [notice_grams(n) for n in notices]) for family, notices in NOTICES.items()]
+KNOWN = set().union(*(g for marks, notices in GRAMS for g in (marks, *notices)))
+#: Matches every text that holds a mark, and some others; for Arrow as well as Python.
+MARKED = "(?i)(?:" + "|".join(sorted(m.replace(" ", "[^a-z0-9]+") for family in MARKS.values() for m in family)) + ")"
+MARK = re.compile(MARKED)
 
 
-def notice_grams(notice: str) -> list[str]:
-    """``grams`` of a notice, without repeats."""
-    words = re.findall(r"[a-z0-9]+", notice.lower())
-    return list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:])]))
+def gram_features(text: str) -> tuple[list[int], set[str]]:
+    """The hashed words and word pairs of ``text``, and those that some notice holds. Their
+    number is bounded whatever the length of the text."""
+    features, held, before = set(), set(), None
+    for match in WORDS.finditer(text.lower()):
+        word = match.group()
+        for gram in (word, f"{before} {word}") if before else (word,):
+            features.add(zlib.crc32(gram.encode()) % FEATURES)
+            if gram in KNOWN:
+                held.add(gram)
+        before = word
+    return sorted(features), held
 
 
-def containment(found: list[str]) -> list[float]:
-    """For each of ``FAMILIES``, the largest part of one notice's grams that ``found`` holds;
-    0 where it holds none of the family's marks."""
-    held = set(found)
+def containment(held: set[str]) -> list[float]:
+    """For each of ``FAMILIES``, the largest part of one notice's grams among ``held``; 0
+    where that has none of the family's marks."""
     return [0.0] + [max(len(g & held) / len(g) for g in notices) if held & marks else 0.0 for marks, notices in GRAMS]
 
 
-#: Marks and notices of each family, as sets of grams.
-GRAMS = [(set(MARKS[family]), [set(notice_grams(n)) for n in notices]) for family, notices in NOTICES.items()]
+def paragraphs(text: str) -> Iterator[list[tuple[int, bool, str]]]:
+    """The paragraphs of a text, each as its lines that hold a word and, if there are several,
+    all of them ``joined``: (number of the first line from 0, joined, text). Lines without
+    letters or digits, such as empty comment lines, part paragraphs."""
+    block: list[tuple[int, bool, str]] = []
+    for at, line in enumerate([*text.split("\n"), ""]):
+        if WORDS.search(line):
+            block.append((at, False, line))
+        elif block:
+            yield block if len(block) == 1 else [*block, (block[0][0], True, "\n".join(x for _, _, x in block))]
+            block = []
 
 
 def examples(seed: int = 11) -> list[tuple[str, float]]:
@@ -242,28 +240,63 @@ def examples(seed: int = 11) -> list[tuple[str, float]]:
     return out
 
 
-def _features() -> HashingTF:
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
+def _unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of paragraphs without a notice: no line of a paragraph that holds one is an
+    example of other text."""
+    for batch in batches:
+        rows = []
+        for text in batch["text"].to_pylist():
+            for block in paragraphs(text or ""):
+                read = [gram_features(x) for _, _, x in block]
+                if max(max(containment(held)) for _, held in read) < CONFIRMED:
+                    rows += [features for features, _ in read]
+        yield pa.record_batch([pa.array(rows, pa.list_(pa.int32()))], ["features"])
+
+
+class Classifier:
+    """Multinomial logistic regression over hashed grams."""
+
+    def __init__(self, weights: np.ndarray, constants: np.ndarray):
+        self.weights, self.constants, self.least = np.ascontiguousarray(weights.T), constants, 0.5
+
+    def chances(self, features: list[int]) -> np.ndarray:
+        """The probability of each of ``FAMILIES``."""
+        score = self.weights[features].sum(axis=0) + self.constants
+        chance = np.exp(score - score.max())
+        return chance / chance.sum()
+
 
+def train(docs: DataFrame) -> Classifier:
+    """The classifier, with ``least``, the probability of any family at all from which a
+    paragraph counts as a notice: of held-out unknown ones, fewer than one in a thousand
+    reaches it."""
+    sample = docs.orderBy(F.xxhash64("id", "row")).limit(SAMPLE_DOCUMENTS).select("text").mapInArrow(_unknown, "features array<int>")
+    rows = [(r["features"], 0.0) for r in sample.limit(SAMPLE_PARAGRAPHS).collect()]  # both limits bound it
+    held_out = [features for features, _ in rows if zlib.crc32(repr(features).encode()) % 4 == 0]
+    rows = [r for r in rows if zlib.crc32(repr(r[0]).encode()) % 4] + [(gram_features(text)[0], label) for text, label in examples()]
+    data = docs.sparkSession.createDataFrame([(Vectors.sparse(FEATURES, f, [1.0] * len(f)), label) for f, label in rows], ["features", "label"])
+    model = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(data.coalesce(1))
+    found = Classifier(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    if held_out:
+        found.least = max(found.least, float(np.nextafter(np.quantile([1 - found.chances(f)[0] for f in held_out], 0.999, method="higher"), 1)))
+    return found
 
-def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability from which it names a family: on held-out
-    paragraphs, fewer than one unknown in a thousand reaches it."""
-    spark, similar = docs.sparkSession, F.udf(containment, "array<double>")
-    sample = paragraphs(docs.orderBy(F.xxhash64("id", "row")).limit(SAMPLE_DOCUMENTS)).limit(SAMPLE_PARAGRAPHS)
-    # No line of a paragraph that holds a notice is an example of other text.
-    closest = F.max(F.array_max("similar")).over(Window.partitionBy("id", "row", "block"))
-    unknown = (sample.withColumn("similar", similar(grams(F.col("text")))).withColumn("closest", closest)
-               .where(F.col("closest") < CONFIRMED).select("text", F.lit(0.0).alias("label")))
-    known = spark.createDataFrame(examples(), "text string, label double")
-    rows = (unknown.union(known).withColumn("grams", grams(F.col("text")))
-            .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
-    rows = _features().transform(rows).select("features", "label", "held_out").coalesce(1).cache()
-    model = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(rows.where("not held_out"))
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
-    highest = model.transform(rows.where("held_out and label = 0")).agg(F.percentile(best, F.lit(0.999))).first()[0]
-    rows.unpersist()
-    return model, max(0.5, min(highest or 0.0, 0.9))
+
+def _notices(text: str, classifier: Classifier) -> Iterator[tuple[int, str, float, float, str]]:
+    for block in paragraphs(text):
+        lines = set()
+        for at, joined, part in block:
+            if not MARK.search(part):  # the comparison below would reject it
+                continue
+            features, held = gram_features(part)
+            chances = classifier.chances(features)
+            # Related families share the probability, so the likeliest of those that the words confirm is named.
+            confirmed = [(float(p), s, k) for k, (p, s) in enumerate(zip(chances, containment(held))) if s >= CONFIRMED]
+            if 1 - chances[0] >= classifier.least and confirmed:
+                p, similarity, label = max(confirmed)
+                if not joined or label not in lines:
+                    yield at, FAMILIES[label], p, similarity, part
+                lines.add(label)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -272,21 +305,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     paragraph that is one only with its lines joined, by its first line.
 
     ``similarity`` is the part of the closest notice's words and word pairs found in the
-    paragraph. NULL and empty texts hold none; an empty table gives no rows. Rows that
-    share an id are searched each by its own text. Columns other than ``doc_id`` and
-    ``text`` are not used."""
+    paragraph. NULL and empty texts hold none; an empty table gives no rows. Repeated rows
+    are searched each, as are rows that share an id or have none. Columns other than
+    ``doc_id`` and ``text`` are not used."""
     docs = texts(docs)
-    model, least = train(docs)
-    scored = model.transform(_features().transform(paragraphs(docs).withColumn("grams", grams(F.col("text")))))
-    similar = F.udf(containment, "array<double>")
-    # Related families share the probability, so the likeliest of those that the words confirm is named.
-    named = (scored.withColumn("chances", vector_to_array("probability")).where(1 - F.col("chances")[0] >= least)
-             .select("id", "row", "paragraph", "block", "joined", "text", "chances", similar("grams").alias("similar"))
-             .withColumn("best", F.array_max(F.filter(F.transform("similar", lambda s, i: F.struct(
-                 F.get("chances", i).alias("probability"), s.alias("similarity"), i.alias("label"))), lambda x: x["similarity"] >= CONFIRMED)))
-             .where(F.col("best").isNotNull()))
-    alone = F.max(~F.col("joined")).over(Window.partitionBy("id", "row", "block", "best.label"))
-    return (named.withColumn("alone", alone).where(~F.col("joined") | ~F.col("alone"))
-            .select(real_id("id").alias("doc_id"), "paragraph",
-                    F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("best.label") + 1).alias("family"),
-                    "best.probability", "best.similarity", "text"))
+    classifier = docs.sparkSession.sparkContext.broadcast(train(docs))  # of fixed size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            some = batch.filter(pc.fill_null(pc.match_substring_regex(batch["text"], MARKED), False))
+            rows = [(doc, *found) for doc, text in zip(some["id"].to_pylist(), some["text"].to_pylist()) for found in _notices(text, classifier.value)]
+            if rows:
+                yield pa.record_batch([pa.array(v, t) for v, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()))],
+                                      ["id", "paragraph", "family", "probability", "similarity", "text"])
+
+    found = docs.select("id", "text").mapInArrow(run, "id long, paragraph int, family string, probability double, similarity double, text string")
+    return found.select(real_id("id").alias("doc_id"), "paragraph", "family", "probability", "similarity", "text")

@@ -141,6 +141,16 @@ def test_wrapped_and_related_licenses(spark):
     assert got == {(500 + k, family) for k, (family, _) in enumerate(texts)}
 
 
+def test_licenses_of_odd_rows(spark):
+    """Repeated rows, missing ids and long texts; notices cut short as in no training example."""
+    rng = random.Random(4)
+    notice = "Licensed under the Apache License, Version 2.0."
+    long = "\n".join(corpus.prose(rng, 40) for _ in range(5000))
+    rows = [(i, corpus.prose(rng, 300)) for i in range(50)] + [(900, notice), (900, notice), (None, f"a b c\n{notice}"), (None, "nothing"), (901, f"{long}\n{notice}\n{long}"), (902, long.replace("\n", " "))]
+    got = sorted((r.doc_id or 0, r.paragraph, r.family) for r in find_licenses(corpus.frame(spark, rows)).collect())
+    assert got == [(0, 1, "apache"), (900, 0, "apache"), (900, 0, "apache"), (901, 5000, "apache")]
+
+
 def test_pipeline(spark, data_root):
     docs = corpus.read_documents(spark, data_root)
     before = docs
