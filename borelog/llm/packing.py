@@ -11,6 +11,7 @@ packing migrates to the next one.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -22,11 +23,12 @@ from itertools import filterfalse
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from borelog.llm.tables import real_id, stored, texts
-from borelog.llm.token_counts import SPACE
+from borelog.llm.token_counts import SPACE, byte_alphabet
 from borelog.llm.words import blocks
 
 WORD = re.compile(f"[^{SPACE}]+")
@@ -34,6 +36,9 @@ WORD = re.compile(f"[^{SPACE}]+")
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
+#: Stands for the end of a word; words that hold it are left to the tokenizer.
+END = "\0"
+
 SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
@@ -43,6 +48,25 @@ POPULATION = 4
 REMEMBERED = 700_000
 
 
+def word_merges(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The merges of a BPE file that marks the ends of words, as an encoder of single
+    pre-tokens followed by ``END``, and the token id (little-endian bytes) of each rank
+    that it gives.
+
+    ``END`` first joins the byte before it, as the mark does; then merges go by their order."""
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    alphabet, mark = byte_alphabet(), model["end_of_word_suffix"]
+    spell = lambda entry: bytes(alphabet[c] for c in entry.removesuffix(mark)) + END.encode() * entry.endswith(mark)
+    entries = [*(c + mark for c in alphabet), *("".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]), *alphabet]
+    ranks: dict[bytes, int] = {}
+    ids = []
+    for entry in entries:
+        if ranks.setdefault(spell(entry), len(ids)) == len(ids):
+            ids.append(model["vocab"][entry].to_bytes(4, "little"))
+    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}), ids
+
+
 class WordIds:
     """Token ids, as little-endian 32-bit bytes, by a tokenizer that drops white space
     and marks the last token of every word."""
@@ -50,26 +74,23 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        encoding, self.ids = word_merges(path)
+        self.merge = encoding.encode_ordinary
         self.known: dict[str, bytes] = {}
         self.tokens: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Encode ``words`` not met before: each distinct pre-token once, many in one text."""
+        """Encode ``words`` not met before: each distinct pre-token once."""
         if len(self.tokens) > REMEMBERED:
             self.tokens.clear()
-        if special := [w for w in words if any(s in w for s in self.special)]:
+        if special := [w for w in words if END in w or any(s in w for s in self.special)]:
             for w in special:
                 self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
             words = [w for w in words if w not in self.known]
         cut = [PRE_TOKEN.findall(w) for w in self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")]
         new = list({t for tokens in cut for t in tokens} - self.tokens.keys())
-        for at in range(0, len(new), 1000):
-            ids = np.array(self.tokenizer.encode(" ".join(new[at:at + 1000]), add_special_tokens=False).ids, "<u4")
-            data, after = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            self.tokens.update(zip(new[at:at + 1000], map(lambda i, j: data[i:j], [0, *after], after), strict=True))
+        for token in new:
+            self.tokens[token] = b"".join([self.ids[rank] for rank in self.merge(token + END)])
         for word, tokens in zip(words, cut):
             self.known[word] = b"".join(map(self.tokens.__getitem__, tokens))
 

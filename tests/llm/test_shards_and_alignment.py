@@ -12,6 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from borelog.llm.alignment import align_tokenizers, gallop
+from borelog.llm.packing import WordIds
 from borelog.llm.shards import even_tree, shard_documents, with_shard
 from borelog.llm.token_counts import byte_alphabet
 from borelog.llm.whitening import leading_components, whiten_vectors
@@ -147,3 +148,12 @@ def test_alignment(spark, data_root):
     assert align_tokenizers(corpus.frame(spark, []), byte_level, pieces).collect() == []
     twice = align_tokenizers(corpus.frame(spark, [(None, "a b"), (None, "a b")]), byte_level, pieces).collect()
     assert [(r.doc_id, r.n_links, r.count_sum) for r in twice] == [(None, 2, 4)] * 2
+
+
+def test_word_ids():
+    """Every vocabulary entry and odd text gets the ids that the tokenizer gives."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [" ".join(v.removesuffix("</w>") for v in tokenizer.get_vocab()), "a\0b \0 c\0", "É ñ \x1c x\x1fy ½ ﬁ 日本語 \U0001f642 don't I'LL 1234", "<|endoftext|>x", "　a\xa0b", ""]
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(WordIds(path).encode(texts)) == want
