@@ -13,7 +13,6 @@ from borelog.operators.checks import header_depth_check, repeat_pass_check
 from borelog.operators.las import las_parameters
 from borelog.operators.resample import resample_curves
 from borelog.plans import streams
-from borelog.schema import CURVES, SAMPLE_SCHEMA
 from borelog.sources.las import LOGGED, las_scan, read_exported, write_las
 from tests.helpers import lines_df, samples_df
 
