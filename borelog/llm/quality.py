@@ -40,8 +40,10 @@ UNMARKED = re.compile(r"[\u0e00-\u0eff]+")
 NOISE = re.compile(r"[#*$%&<>~^=]{2,}|!{2,}|\?{3,}")
 #: Menus and breadcrumbs: short labels between separators.
 SEPARATOR = re.compile(r"\s[|»›·•>]\s|\s[|»›>]$|^[|»›>]\s")
+#: Phrases of page furniture. Words such as cookie or JavaScript alone may be what a text is about.
 BOILERPLATE = re.compile(
-    r"lorem ipsum|\bcookies?\b|javascript|privacy policy|terms of (?:use|service)|all rights reserved|click here|"
+    r"lorem ipsum|\b(?:accept|uses?|allow|enable|manage) (?:all |our )?cookies\b|\bcookie (?:policy|settings|preferences|notice|consent)\b|"
+    r"\b(?:enable|requires?|turn on|without) javascript\b|\bjavascript (?:is |must be )?(?:disabled|required|enabled)\b|privacy policy|terms of (?:use|service)|all rights reserved|click here|"
     r"sign (?:in|up)\b|log ?in\b|subscribe|newsletter|share (?:this|on)\b|read more\b|page not found", re.IGNORECASE)
 
 

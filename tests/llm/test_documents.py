@@ -12,7 +12,7 @@ from borelog.llm.line_repeats import remove_repeated_lines
 from borelog.llm.near_copies import drop_near_copies, find_near_copies
 from borelog.llm.packing import pack_documents
 from borelog.llm.passages import remove_repeated_passages
-from borelog.llm.quality import judge_quality
+from borelog.llm.quality import judge_quality, line_fault
 from borelog.llm.secrets import find_secrets, trigram_query
 from borelog.llm.token_counts import count_tokens
 from tests.llm import corpus
@@ -215,3 +215,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark, name):
     got = OPERATORS[name](corpus.frame(spark, rows)).collect()
     assert sorted(r.doc_id or 0 for r in got) == [0, 0, 5, 5, 5, 7]
     assert OPERATORS[name](corpus.frame(spark, [])).collect() == []
+
+
+def test_texts_about_cookies_and_javascript_stay():
+    recipe = ["These cookies bake for twelve minutes.", "Let every cookie cool on a rack before you stack them.", "A cookie without sugar tastes of flour."]
+    code = ["JavaScript runs in every browser.", "Most JavaScript engines compile hot functions."]
+    furniture = ["This site uses cookies.", "Please enable JavaScript to continue.", "Cookie settings", "Accept all cookies"]
+    assert [line_fault(x, len(x.split())) for x in recipe + code] == [None] * 5
+    assert [line_fault(x, len(x.split())) for x in furniture] == ["boilerplate"] * 4
