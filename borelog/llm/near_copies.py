@@ -6,17 +6,18 @@ fresh minhashes for every table, a few small collections of minhashes are comput
 and every pair of collections keys a table: 12 collections give 66 tables, so
 36 minhashes do the work of 396. With three minhashes each, two texts at a
 similarity of 0.85 meet in no table once in 4,500 cases, at 0.8 once in 400, and at
-0.9 once in 100,000. Candidates are confirmed on their full shingle sets, in 32-bit
-hashes: two shingles of a pair of thousand-word texts collide once in 4,000 pairs, which
-matters only where the pair is a single shingle away from the limit.
+0.9 once in 100,000. Candidates are confirmed on their full shingle sets, in 64-bit
+hashes. A first pass over the single collections finds the texts that can meet another at
+all, usually few; only these enter the tables, and only their sets are stored.
 
 Rows are told apart by id and text, and a hash of both names them in all steps, so texts
 that share an id, or have none, are linked only if they are similar.
 
-Texts with equal sets stand for one another throughout, and tables are read in sorted
-order by neighbours, so neither many copies nor a crowded table key makes all pairs.
-Where a crowded key still holds texts of several groups after that, those outside its
-first group are compared with all others of the key, in blocks that give links alone.
+Texts with equal sets stand for one another throughout. Tables are first read in sorted
+order by neighbours, and each text is compared with the one it meets most often, which joins
+most copies to their group. Only keys that still hold texts of several groups are then read
+in full: small ones pair by pair, and in crowded ones the texts outside the first group are
+compared with all others of the key, in blocks that give links alone.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ PER_COLLECTION = 3
 NEIGHBOURS = 5
 #: Texts of a crowded key that are compared in one step.
 BLOCK_TEXTS = 128
+#: Shingles that such a step holds on each side, about.
+BLOCK_SHINGLES = 1 << 18
+#: Keys with at most so many texts are compared pair by pair.
+SMALL_KEY = 7
 
 _rng = np.random.default_rng(20)
 MULTIPLIERS = _rng.integers(0, 1 << 63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +97,7 @@ def _sets(words: int):
             if not all(new):
                 batch = batch.filter(pa.array(new, pa.bool_()))
             values, first = shingle_sets(TextBlock(batch["text"], lower=True), words)
-            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.uint32).view(np.int32)))
+            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
             rest = batch.drop_columns(["text"])
             yield pa.record_batch([*rest.columns, sets], [*rest.schema.names, "shingles"])
 
@@ -102,51 +107,64 @@ def _sets(words: int):
 def _neighbours(percent: int):
     """Pairs of nearby rows under one key, from rows in the tables' order, whose set sizes
     allow the similarity. Keeps only the last few rows of a key between batches."""
+    columns = ("key", "id", "n_shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = [np.zeros(0, np.int64)] * 3
+        tail = [np.zeros(0, np.int64)] * len(columns)
         top = None
         for batch in batches:
-            key, id_, n = (np.concatenate([t, batch[c].to_numpy()]) for t, c in zip(tail, ("key", "id", "n_shingles")))
-            old = len(tail[0])
+            if not batch.num_rows:
+                continue
+            rows = np.stack([np.concatenate([t, batch[c].to_numpy()]) for t, c in zip(tail, columns)])
+            key, old = rows[0], len(tail[0])
             run_start = np.ones(len(key), bool)
             run_start[1:] = key[1:] != key[:-1]
-            first = np.maximum.accumulate(np.where(run_start, np.arange(len(key)), 0))
-            hub_id, hub_n = id_[first], n[first]
-            if top is not None and len(key) and key[0] == top[0]:  # this key began in an earlier batch
-                hub_id[first == 0], hub_n[first == 0] = top[1], top[2]
-            pairs = [(hub_id[old:], hub_n[old:], id_[old:], n[old:])]
+            hubs = rows[:, np.maximum.accumulate(np.where(run_start, np.arange(len(key)), 0))]
+            if top is not None and key[0] == top[0]:  # this key began in an earlier batch
+                hubs[:, key == key[0]] = top[:, None]
+            pairs = [(hubs[:, old:], rows[:, old:])]
             for back in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(old, back), len(key))
                 at = at[key[at] == key[at - back]]
-                pairs.append((id_[at - back], n[at - back], id_[at], n[at]))
-            a, na, b, nb = (np.concatenate(x) for x in zip(*pairs))
+                pairs.append((rows[:, at - back], rows[:, at]))
+            (_, a, na), (_, b, nb) = (np.concatenate(x, axis=1) for x in zip(*pairs))
             fits = (a != b) & (100 * np.minimum(na, nb) >= percent * np.maximum(na, nb))
             a, b = a[fits], b[fits]
-            if len(key):
-                top = (key[-1], hub_id[-1], hub_n[-1])
-                tail = [x[-NEIGHBOURS:] for x in (key, id_, n)]
+            top, tail = hubs[:, -1], list(rows[:, -NEIGHBOURS:])
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return run
 
 
 def table_entries(sketches: DataFrame, *columns: str) -> DataFrame:
-    """``key, next, place`` and ``columns``: each text in each table, ``next`` ordering a key's
-    texts and ``place`` numbering the table."""
+    """``key, next, place`` and ``columns``: each text in each table where it can meet another,
+    ``next`` ordering a key's texts and ``place`` numbering the table."""
     entries = F.array(*[
         F.struct(F.xxhash64(F.lit(COLLECTIONS * i + j), F.col("keys")[i], F.col("keys")[j]).alias("key"),
                  F.col("keys")[(j + 1) % COLLECTIONS if (j + 1) % COLLECTIONS != i else (j + 2) % COLLECTIONS].alias("next"),
                  F.lit(COLLECTIONS * i + j).alias("place"))
         for i, j in combinations(range(COLLECTIONS), 2)])
-    return sketches.select(*columns, F.explode(entries).alias("e")).select("e.*", *columns)
+    bit = lambda place: F.expr(f"shiftright(shared, {place})")
+    return (sketches.select(*columns, "shared", F.explode(entries).alias("e")).select("e.*", "shared", *columns)
+            .where(bit(f"place div {COLLECTIONS}").bitwiseAND(bit(f"place % {COLLECTIONS}")).bitwiseAND(F.lit(1)) == 1)
+            .drop("shared"))
 
 
-def candidate_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """``a, b, tables``: pairs that meet in a table, and in how many."""
-    rows = table_entries(sketches, "id", "n_shingles").drop("place")
+def meeting(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` that can meet another in a table, and ``shared``, whose bits say
+    which of their keys other rows have too. The tables need these alone."""
+    single = groups.select("id", F.posexplode("keys").alias("place", "key"))
+    common = single.groupBy("place", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("place", "key")
+    bits = (single.join(common, ["place", "key"], "left_semi").groupBy("id")
+            .agg(F.sum(F.expr("shiftleft(1, place)")).cast("int").alias("shared")).where(F.bit_count("shared") > 1))
+    return groups.join(bits, "id")
+
+
+def candidate_pairs(known: DataFrame, percent: int) -> DataFrame:
+    """``a, b, tables``: pairs that are near each other in a table, and in how many."""
     order = ["key", "next", "id"]
-    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return (table_entries(known, "id", "n_shingles").drop("place")
+            .repartitionByRange(*order).sortWithinPartitions(*order)
             .select("key", "id", "n_shingles").mapInArrow(_neighbours(percent), "a long, b long")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tables")))
 
@@ -186,20 +204,37 @@ def full_sets(docs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     """``rows``, one for each ``id``, and ``shingles``, the shingle set of the text it names."""
     named = rows.join(texts(docs).select(F.xxhash64("id", "row").alias("id"), "text"), "id")
     kept = T.StructType([f for f in named.schema if f.name != "text"])
-    return named.mapInArrow(_sets(words), kept.add("shingles", T.ArrayType(T.IntegerType())))
-
-
-def crowded_links(docs: DataFrame, groups: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b``: components of ``labels`` with similar texts that met only in crowded keys."""
-    same = ["hash1", "hash2", "n_shingles"]
-    known = groups.join(labels.select(*same, "component"), same).select("id", "keys", "component")
-    mixed = stored(table_entries(known, "component").groupBy("key", "place")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("main"), F.max("component").alias("last"))
-                   .where((F.col("n") > NEIGHBOURS + 2) & (F.col("main") != F.col("last"))).drop("last"), "crowded")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_TEXTS)).alias("block")
-    members = stored(table_entries(known, "id", "component", "keys").drop("next").join(mixed, ["key", "place"])
-                     .select("key", "place", "id", "component", "keys", "main", block), "members")
-    members = members.join(full_sets(docs, members.select("id").distinct(), words), "id")
+    return named.mapInArrow(_sets(words), kept.add("shingles", T.ArrayType(T.LongType())))
+
+
+def mixed_keys(known: DataFrame) -> DataFrame:
+    """``key, place, n, volume, main``: table keys with texts of several components, how many
+    texts and shingles they have, and their first component."""
+    return stored(table_entries(known, "component", "n_shingles").groupBy("key", "place")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("volume"),
+                       F.min("component").alias("main"), F.max("component").alias("last"))
+                  .where("main != last").drop("last"), "mixed")
+
+
+def small_key_pairs(known: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs between components in keys of at most ``SMALL_KEY`` texts."""
+    few = mixed.where(F.col("n") <= SMALL_KEY).select("key", "place")
+    rows = (table_entries(known, "id", "n_shingles", "component").join(few, ["key", "place"])
+            .groupBy("key", "place").agg(F.collect_list(F.struct("id", "n_shingles", "component")).alias("texts")))
+    fits = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    return (rows.select("texts", F.explode("texts").alias("x")).select("x", F.explode("texts").alias("y"))
+            .where((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & fits)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
+def crowded_links(known: DataFrame, mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: components of ``known`` with similar texts that met only in keys of more than
+    ``SMALL_KEY`` texts."""
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("volume") / BLOCK_SHINGLES))
+    members = (table_entries(known, "id", "component", "keys").drop("next")
+               .join(mixed.where(F.col("n") > SMALL_KEY), ["key", "place"])
+               .select("key", "place", "id", "component", "keys", "main", F.pmod(F.xxhash64("id"), parts).alias("block"))
+               .join(sets, "id"))
     texts_of = lambda rows, name: rows.groupBy("key", "place", "block").agg(
         F.collect_list(F.struct("component", "keys", "shingles")).alias(name)).drop("block")
     return (texts_of(members.where("component != main"), "outside").join(texts_of(members, "members"), ["key", "place"])
@@ -217,12 +252,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(*[c for c in pairs.columns if c != "set_a"]))
 
 
-def joined_up(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` with each ``component`` renamed to the smallest that ``links`` between
+def joined_up(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``known`` with each ``component`` renamed to the smallest that ``links`` between
     components reach."""
     further = components(links).select(F.col("id").alias("component"), F.col("component").alias("further"))
-    return stored(labels.join(further, "component", "left").withColumn("component", F.coalesce("further", "component"))
-                  .select(*labels.columns), "labelled")
+    return stored(known.join(further, "component", "left").withColumn("component", F.coalesce("further", "component"))
+                  .select(*known.columns), "labelled")
+
+
+def linked(known: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``known`` after joining the components of those ``pairs`` that are similar."""
+    part = lambda c: known.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
+    near = confirmed(pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"), sets, percent)
+    return joined_up(known, near.join(part("a"), "a").join(part("b"), "b").select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -234,21 +276,20 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     groups = stored(sketches.where("n_shingles > 0").groupBy(*same)
                     .agg(F.min(F.struct("id", "row")).alias("first"), F.first("keys").alias("keys"))
                     .select(*same, "first", "keys", F.xxhash64("first.id", "first.row").alias("id")), "distinct")
-    pairs = stored(candidate_pairs(groups, percent), "pairs")
-
-    # First each text with the one it meets most often, then what is left between components.
-    ends = pairs.select("tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
-    best = ends.groupBy(F.col("p.a").alias("id")).agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
-    sets = stored(full_sets(docs, best, words), "sets")
-    labels = joined_up(groups.select("id", *same, "first", F.col("id").alias("component")),
-                       confirmed(sets.select(F.col("id").alias("a"), "b", F.col("shingles").alias("set_a")), sets, percent))
-    part = lambda c: labels.groupBy(F.col("id").alias(c)).agg(F.min("component").alias(f"in_{c}"))
-    tried = sets.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-    rest = (pairs.join(part("a"), "a").join(part("b"), "b").where("in_a != in_b")
-            .select("a", "b", "in_a", "in_b").join(tried, ["a", "b"], "left_anti")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
-    labels = joined_up(labels, confirmed(rest, sets, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
-    labels = joined_up(labels, crowded_links(docs, groups, labels, words, percent))
+    known = stored(meeting(groups).withColumn("component", F.col("id")), "meeting")
+
+    sets = stored(full_sets(docs, known.select("id"), words), "sets")
+
+    # First each text with the one it meets most often, then what is left, key by key.
+    ends = candidate_pairs(known, percent).select(
+        "tables", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
+    best = ends.groupBy(F.col("p.a").alias("a")).agg(F.max_by("p.b", F.struct("tables", -F.col("p.b"))).alias("b"))
+    known = linked(known, best, sets, percent)
+    mixed = mixed_keys(known)
+    known = linked(known, small_key_pairs(known, mixed, percent), sets, percent)
+    known = joined_up(known, crowded_links(known, mixed, sets, percent))
+    labels = (groups.join(known.select("id", "component"), "id", "left")
+              .select(*same, "first", F.coalesce("component", "id").alias("component")))
 
     # Every row takes the first row of its shingle set's component; one without words stands alone.
     firsts = labels.groupBy("component").agg(F.min("first").alias("ahead"))
