@@ -165,7 +165,8 @@ def units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Every text with a blank in front, cut before each blank that follows a word, and the
     first unit of each text (one entry more than there are texts).
 
-    Next to white space or characters that end like it in UTF-8 no cut is made."""
+    Next to white space or characters that end like it in UTF-8 no cut is made, nor before
+    a blank that ends a text."""
     wide = lambda x: pa.scalar(x, pa.large_string())
     spaced = pc.binary_join_element_wise(wide(""), pc.fill_null(texts, "").cast(pa.large_string()), wide(" "))
     _, offsets, data = spaced.buffers()
@@ -176,7 +177,9 @@ def units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     plain = (last > 0x20) & (last < 0x7F)
     other = (last >= 0x80) & ~np.isin(before, (0x80, 0x81, 0x9A)) & ~((before == 0xC2) & ((last == 0x85) | (last == 0xA0)))
     opens = np.zeros(offsets[-1] + 1, bool)
-    opens[blank[plain | other]] = opens[offsets] = True
+    opens[blank[plain | other]] = True
+    opens[offsets[1:] - 1] = False  # the piece model has no tokens for a blank alone
+    opens[offsets] = True
     cuts = np.flatnonzero(opens)
     array = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), data])
     return array, np.searchsorted(cuts, offsets)

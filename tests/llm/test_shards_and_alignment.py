@@ -140,7 +140,7 @@ def test_alignment(spark, data_root):
     rng = random.Random(9)
     real = [tuple(r) for r in corpus.read_documents(spark, data_root).select("doc_id", "text").collect()]
     odd = [None, "", " ", "\n", "  a  b \n  c\t d\n\n e 　f\xa0 g  h \x85 i", "▁ x▁y", "<s> <|endoftext|> </s> <unk> <0x0A>",
-           "\x00 ﬁ \U0001f642  \xe9 \xbd 日本語 の", "don't we've it's", " lead", "trail  ", "a\x1c b \x1f c​ d", "end", "x" * 3000,
+           "\x00 ﬁ \U0001f642  \xe9 \xbd 日本語 の", "don't we've it's", " lead", "trail  ", "one blank at the end ", "é ", "a\x1c b \x1f c​ d", "end", "x" * 3000,
            " ".join(f"w{rng.randrange(10**6)}" for _ in range(60_000))]
     rows = real + [(-1 - i, t) for i, t in enumerate(odd)]
     got = {r[0]: tuple(r[1:]) for r in align_tokenizers(corpus.frame(spark, rows), byte_level, pieces).collect()}
