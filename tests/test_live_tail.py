@@ -122,3 +122,15 @@ def test_paging_loses_the_split_depth(spark):
     assert [r["seq"] for r in next_page(rows, nan_cursor, limit=3).orderBy("rank").collect()] == [1, 2, 3]
 
 
+
+
+def test_stream_has_partitions_of_its_own(spark, tmp_path):
+    """State and shuffles follow the number given, and the session keeps its setting."""
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    land(landing, BATCHES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = sample_stream(spark, landing, max_files_per_trigger=1).dropDuplicates(["seq"])
+    run_to_end(start_foreach(stream, DualSink(f"{work}/raw", f"{work}/enriched"), f"{work}/checkpoint", DRAIN, partitions=3))
+    assert sorted(n for n in os.listdir(f"{work}/checkpoint/state/0") if n.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert seqs(spark, f"{work}/raw") == list(range(1, 10))
