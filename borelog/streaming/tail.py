@@ -33,8 +33,8 @@ def tail_batch(rows: DataFrame, cursors: DataFrame):
 
 
 def view_bucket(buckets: int):
-    """The view's partition for a well: a hash bucket, so refreshing a few
-    wells reads only their buckets."""
+    """A hash bucket for a well. The view's files are sorted by it, so refreshing
+    a few wells skips the parts of each file that hold none of them."""
     return F.pmod(F.xxhash64("well_id"), F.lit(buckets)).cast("int")
 
 
@@ -88,11 +88,11 @@ class LiveTail:
         if not self.stats_out:
             write_batch(added, self.view_out, batch_id, ())
             return
-        # Bucketed by well, so the refresh reads only touched buckets.
+        # A column and not folders: those would add up to buckets times batches, all listed in each batch.
         added = (added.withColumn("bucket", view_bucket(self.view_buckets))
-                 .repartition("bucket").persist())
+                 .repartition("bucket").sortWithinPartitions("bucket").persist())
         try:
-            write_batch(added, self.view_out, batch_id, ("bucket",))
+            write_batch(added, self.view_out, batch_id, ())
             self._refresh_stats(added, spark)
         finally:
             added.unpersist()

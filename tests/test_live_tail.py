@@ -134,3 +134,11 @@ def test_stream_has_partitions_of_its_own(spark, tmp_path):
     assert sorted(n for n in os.listdir(f"{work}/checkpoint/state/0") if n.isdigit()) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert seqs(spark, f"{work}/raw") == list(range(1, 10))
+
+
+def test_view_has_one_folder_for_each_batch(spark, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    land(landing, BATCHES)
+    run_tail(spark, landing, work, view_out=1, stats_out=1)
+    folders = [os.path.relpath(f, f"{work}/view_out") for f, _, _ in os.walk(f"{work}/view_out")]
+    assert sorted(folders) == [".", *(f"batch_id={i}" for i in range(len(BATCHES)))]
