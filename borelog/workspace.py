@@ -5,6 +5,7 @@ Everything lives under the folder the cluster names in ``spark.checkpoint.dir``
 space take a fresh, uniquely named folder under it.
 """
 
+import time
 import uuid
 from urllib.parse import unquote
 
@@ -56,13 +57,17 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def append_partitions(spark: SparkSession, staging: str, target: str) -> None:
     """Move the files in the partition folders of ``staging`` to the same folders of
-    ``target``, one folder after the other in order of their names."""
+    ``target``, one folder after the other in order of their names. The files' times follow
+    that order, as streams take files by their times."""
     fs, to = _fs(spark, target)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(to)
+    moved = 0
     for part in sorted(n for n in list_names(spark, staging) if "=" in n):
         fs.mkdirs(path(to, part))
+        moved = max(moved + 1, int(time.time() * 1000))
         for file in fs.listStatus(path(path(staging), part)):
+            fs.setTimes(file.getPath(), moved, -1)
             if not fs.rename(file.getPath(), path(path(to, part), file.getPath().getName())):
                 raise OSError(f"could not move {file.getPath().toString()} to {target}")
 
