@@ -76,9 +76,11 @@ def stream_penetration_rate(spark: SparkSession, data_dir: str, work: str = None
 def start_consumer(messages: DataFrame, run_date, raw, enriched, checkpoint: str,
                    trigger=None, horizon: str = None, partitions: int = None):
     """Start the topic consumer writing the raw and enriched daily tables, each given as a
-    ``StreamedTable`` or a folder. ``partitions`` as in ``start_foreach``."""
+    ``StreamedTable`` or a folder. ``partitions`` as in ``start_foreach``. Without ``horizon``
+    the positions seen grow with the topic, and are kept on disk."""
     rows = C.decoded_rows(C.unique_messages(messages, horizon), run_date)
-    return start_foreach(rows, C.DualSink(raw, enriched), checkpoint, trigger, partitions=partitions)
+    return start_foreach(rows, C.DualSink(raw, enriched), checkpoint, trigger, partitions=partitions,
+                         large_state=horizon is None)
 
 
 def daily_tables(spark: SparkSession, namespace: str, location: str) -> tuple[StreamedTable, StreamedTable]:

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 # The consumer's production trigger: a micro-batch every second.
 PRODUCTION_TRIGGER = {"processingTime": "1 second"}
+#: Keeps a stream's state on disk; Spark's default holds two versions of it in memory.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _with_trigger(writer, trigger):
@@ -12,24 +14,34 @@ def _with_trigger(writer, trigger):
 
 
 def start_foreach(stream: DataFrame, fn, checkpoint: str, trigger=None,
-                  output_mode: str = "append", name: str = None, partitions: int = None) -> StreamingQuery:
+                  output_mode: str = "append", name: str = None, partitions: int = None,
+                  large_state: bool = False) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` on every micro-batch.
 
     ``partitions`` is the number of parts for the stream's state and for the shuffles of its
     micro-batches, instead of the session's. Streams don't adapt it to the rows at hand, and
     every part costs files in each batch: small, frequent batches want about one for each
-    core. A checkpoint keeps the number it was started with."""
+    core. ``large_state`` keeps the state on disk, for streams whose state grows as they run.
+    A checkpoint keeps the settings it was started with."""
     w = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    conf, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-    before = conf.get(key)
-    if partitions:
-        conf.set(key, str(partitions))
+    conf = stream.sparkSession.conf
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    if large_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ON_DISK
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    before = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
         return _with_trigger(w, trigger).start()  # the stream takes a copy of the session's settings
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def start_sink(stream: DataFrame, path: str, checkpoint: str, trigger=None,

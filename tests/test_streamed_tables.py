@@ -43,3 +43,21 @@ def test_batches_merge_and_replay(spark, scratch):
     table.merge(spark)
     table.write_batch(batches[0], 3)
     assert contents(spark, table) == whole + Counter(map(str, batches[0].collect()))
+
+
+def test_positions_seen_are_kept_on_disk(spark, data_root, scratch):
+    from borelog.plans.streams import DRAIN, start_consumer, topic_messages
+
+    work, session = scratch("consumer"), dict(spark.conf.getAll)
+    messages = topic_messages(spark, f"{data_root}/sf0.001")
+    query = start_consumer(messages, "2026-04-01", f"{work}/raw", f"{work}/enriched", f"{work}/checkpoint", DRAIN, partitions=2)
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numRowsTotal"] == messages_once(spark, data_root)
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert dict(spark.conf.getAll) == session
+
+
+def messages_once(spark, data_root):
+    stored = spark.read.parquet(f"{data_root}/sf0.001/log_messages.parquet").where("topic = 'rig.wl.samples'")
+    return stored.select("partition", "offset").distinct().count()
