@@ -34,10 +34,15 @@ from borelog.llm.words import blocks
 WORD = re.compile(f"[^{SPACE}]+")
 #: ``str.split`` cuts at these control characters, the tokenizer doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Pre-tokens of words joined by blanks, and these blanks.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
+#: The same for lower-case ASCII text, which takes half the time.
+ASCII_PRE_TOKEN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9 ]+| ")
 
 #: Stands for the end of a word; words that hold it are left to the tokenizer.
 END = "\0"
+#: Stands between the ids of words; no id has such bytes.
+GAP = b"\xff" * 4
 
 SHARD_PIECES = 8192
 ISLANDS = 2
@@ -48,10 +53,10 @@ POPULATION = 4
 REMEMBERED = 700_000
 
 
-def word_merges(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """The merges of a BPE file that marks the ends of words, as an encoder of single
-    pre-tokens followed by ``END``, and the token id (little-endian bytes) of each rank
-    that it gives.
+def word_merges(path: str) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
+    """The merges of a BPE file that marks the ends of words, as an encoder of pre-tokens
+    that are each followed by ``END``, and for each rank that it gives the token id and
+    whether it ends a pre-token.
 
     ``END`` first joins the byte before it, as the mark does; then merges go by their order."""
     with open(path, encoding="utf-8") as f:
@@ -63,8 +68,9 @@ def word_merges(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     ids = []
     for entry in entries:
         if ranks.setdefault(spell(entry), len(ids)) == len(ids):
-            ids.append(model["vocab"][entry].to_bytes(4, "little"))
-    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}), ids
+            ids.append(model["vocab"][entry])
+    encoding = tiktoken.Encoding("words", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
+    return encoding, np.array(ids, "<u4"), np.array([entry.endswith(END.encode()) for entry in ranks])
 
 
 class WordIds:
@@ -74,25 +80,36 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        encoding, self.ids = word_merges(path)
+        encoding, self.ids, self.last = word_merges(path)
         self.merge = encoding.encode_ordinary
         self.known: dict[str, bytes] = {}
-        self.tokens: dict[str, bytes] = {}
+        self.tokens: dict[str, bytes] = {" ": GAP}
 
     def learn(self, words: list[str]) -> None:
-        """Encode ``words`` not met before: each distinct pre-token once."""
+        """Encode ``words`` not met before."""
         if len(self.tokens) > REMEMBERED:
-            self.tokens.clear()
-        if special := [w for w in words if END in w or any(s in w for s in self.special)]:
-            for w in special:
-                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+            self.tokens = {" ": GAP}
+        joined = " ".join(words)
+        if any(s in joined for s in (END, *self.special)):
+            for w in words:
+                if any(s in w for s in (END, *self.special)):
+                    self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
             words = [w for w in words if w not in self.known]
-        cut = [PRE_TOKEN.findall(w) for w in self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")]
-        new = list({t for tokens in cut for t in tokens} - self.tokens.keys())
-        for token in new:
-            self.tokens[token] = b"".join([self.ids[rank] for rank in self.merge(token + END)])
-        for word, tokens in zip(words, cut):
-            self.known[word] = b"".join(map(self.tokens.__getitem__, tokens))
+        plain, others = list(filter(str.isascii, words)), list(filterfalse(str.isascii, words))
+        if plain:  # these are only lower-cased
+            self.remember(plain, ASCII_PRE_TOKEN.findall(" ".join(plain).lower()))
+        if others:
+            self.remember(others, PRE_TOKEN.findall(self.tokenizer.normalizer.normalize_str(" ".join(others))))
+
+    def remember(self, words: list[str], cut: list[str]) -> None:
+        """Keep the ids of ``words``, whose pre-tokens ``cut`` holds with a blank between words.
+        New pre-tokens are encoded once, all in one call."""
+        new = list(set(cut) - self.tokens.keys())
+        if new:
+            ranks = np.array(self.merge(END.join(new) + END))
+            data, ends = self.ids[ranks].tobytes(), (4 * np.flatnonzero(self.last[ranks]) + 4).tolist()
+            self.tokens.update(zip(new, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        self.known.update(zip(words, b"".join(map(self.tokens.__getitem__, cut)).split(GAP), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         cut = [(t or "").split() if t is None or not any(c in t for c in NOT_SPACE) else WORD.findall(t) for t in texts]

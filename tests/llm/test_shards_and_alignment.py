@@ -157,3 +157,13 @@ def test_word_ids():
     texts = [" ".join(v.removesuffix("</w>") for v in tokenizer.get_vocab()), "a\0b \0 c\0", "É ñ \x1c x\x1fy ½ ﬁ 日本語 \U0001f642 don't I'LL 1234", "<|endoftext|>x", "　a\xa0b", ""]
     want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert list(WordIds(path).encode(texts)) == want
+
+
+def test_new_words_are_merged_together():
+    ids = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    calls, merge = [], ids.merge
+    ids.merge = lambda text: calls.append(text) or merge(text)
+    texts = [" ".join(f"{a}{b}r{c}, É{a}{b}{c}" for a in "bdfg" for b in "aeiou" for c in "klmn"), "It's 3\x1cb \0 <unk>"]
+    want = [np.array(ids.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(ids.encode(texts)) == want
+    assert len(calls) <= 2  # one for ASCII words, one for the others
