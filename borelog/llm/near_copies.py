@@ -171,29 +171,44 @@ def candidate_pairs(known: DataFrame, percent: int) -> DataFrame:
 
 def _crowded(percent: int):
     """Links between components, from pairs of blocks of one key. A pair of texts is compared
-    only in the first table that both share."""
+    only in the first table that both share, and only while the links that the task has found
+    leave their components apart. So a task gives fewer links than it meets components."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}  # components that became part of a smaller one
+
+        def smallest(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
         for batch in batches:
             for i in range(batch.num_rows):
                 place = batch["place"][i].as_py()
                 one, two = batch["outside"][i].values, batch["members"][i].values
                 (part, keys, sets), (other, other_keys, other_sets) = (
-                    (b.field("component").to_numpy(), np.stack(b.field("keys").to_numpy(zero_copy_only=False)),
+                    (b.field("component").to_pylist(), np.stack(b.field("keys").to_numpy(zero_copy_only=False)),
                      b.field("shingles").to_numpy(zero_copy_only=False)) for b in (one, two))
-                size = np.array([len(v) for v in other_sets])
-                flat, at = np.concatenate(other_sets), np.concatenate([[0], np.cumsum(size)[:-1]])
-                links = set()
+                size, other = np.array([len(v) for v in other_sets]), np.array([smallest(c) for c in other])
+                links = []
                 for c, k, v in zip(part, keys, sets):
+                    c = smallest(c)
+                    due = (other != c) & (100 * np.minimum(size, len(v)) >= percent * np.maximum(size, len(v)))
+                    if not due.any():
+                        continue
                     same = other_keys == k
                     first = same.argmax(axis=1)
                     same[np.arange(len(same)), first] = False
-                    due = (other != c) & same.any(axis=1) & (COLLECTIONS * first + same.argmax(axis=1) == place)
-                    due &= 100 * np.minimum(size, len(v)) >= percent * np.maximum(size, len(v))
-                    if due.any():
-                        common = np.add.reduceat(np.isin(flat, v), at, dtype=np.int64)
-                        near = due & (100 * common >= percent * (size + len(v) - common))
-                        links.update((int(min(c, o)), int(max(c, o))) for o in other[near])
+                    at = np.flatnonzero(due & same.any(axis=1) & (COLLECTIONS * first + same.argmax(axis=1) == place))
+                    if len(at):
+                        begin = np.concatenate([[0], np.cumsum(size[at])[:-1]])
+                        common = np.add.reduceat(np.isin(np.concatenate(other_sets[at]), v), begin, dtype=np.int64)
+                        near = {c, *other[at[100 * common >= percent * (size[at] + len(v) - common)]].tolist()}
+                        least = min(near)
+                        for o in near - {least}:
+                            joined[o] = least
+                            other[other == o] = least
+                            links.append((least, o))
                 if links:
                     yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 

@@ -223,3 +223,22 @@ def test_texts_about_cookies_and_javascript_stay():
     furniture = ["This site uses cookies.", "Please enable JavaScript to continue.", "Cookie settings", "Accept all cookies"]
     assert [line_fault(x, len(x.split())) for x in recipe + code] == [None] * 5
     assert [line_fault(x, len(x.split())) for x in furniture] == ["boilerplate"] * 4
+
+
+def test_crowded_keys_give_few_links():
+    """Forty alike texts and one other, each a component of its own, under one key."""
+    import numpy as np
+    import pyarrow as pa
+
+    from borelog.llm.near_copies import COLLECTIONS, _crowded
+
+    texts = [{"component": i, "keys": [7] * COLLECTIONS, "shingles": [*range(100), 1000 + i]} for i in range(40)]
+    texts.append({"component": 40, "keys": [7] * COLLECTIONS, "shingles": [*range(2000, 2101)]})
+    one = pa.struct([("component", pa.int64()), ("keys", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
+    blocks = pa.record_batch([pa.array([1], pa.int32()), *[pa.array([texts[::-1]], pa.list_(one))] * 2], ["place", "outside", "members"])
+    links = [(a, b) for out in _crowded(85)([blocks, blocks]) for a, b in zip(*(c.to_pylist() for c in out.columns))]
+    assert len(links) == 39
+    root = np.arange(41)
+    for a, b in links:
+        root[root == root[b]] = root[a]
+    assert len(set(root[:40])) == 1 and root[40] == 40
