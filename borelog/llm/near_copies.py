@@ -17,7 +17,8 @@ Texts with equal sets stand for one another throughout. Tables are first read in
 order by neighbours, and each text is compared with the one it meets most often, which joins
 most copies to their group. Only keys that still hold texts of several groups are then read
 in full: small ones pair by pair, and in crowded ones the texts outside the first group are
-compared with all others of the key, in blocks that give links alone.
+compared with all others of the key, in blocks that give links alone. There short outlines of
+the sets are compared first, and full sets are sent only for texts whose outlines are alike.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 1 << 18
 #: Keys with at most so many texts are compared pair by pair.
 SMALL_KEY = 7
+#: Bytes of a set's outline.
+OUTLINE = 256
+#: Standard deviations by which outlines may be less alike than the sets must be.
+MARGIN = 4.5
 
 _rng = np.random.default_rng(20)
 MULTIPLIERS = _rng.integers(0, 1 << 63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,9 +91,20 @@ def _sketches(words: int):
     return run
 
 
+def outlines(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of ``OUTLINE`` bytes for each set: the hashes are dealt out by their leading bits,
+    and each byte tells the smallest hash of its share, or is 0 where there is none. Two sets
+    agree in about as many bytes, of those that either fills, as they share of their union."""
+    out = np.zeros((len(first) - 1, OUTLINE), np.uint8)
+    doc = np.repeat(np.arange(len(out)), np.diff(first))[::-1]
+    share = (values >> np.uint64(32)) * np.uint64(OUTLINE) >> np.uint64(32)
+    out[doc, share[::-1].astype(np.int64)] = (values % np.uint64(255) + np.uint64(1))[::-1]  # the smallest comes last
+    return out
+
+
 def _sets(words: int):
-    """``text`` becomes ``shingles``, its shingle set; other columns stay. Of rows with equal
-    ``id``, which were delivered more than once, a task gives one."""
+    """``text`` becomes ``outline`` and ``shingles``, its shingle set; other columns stay. Of rows
+    with equal ``id``, which were delivered more than once, a task gives one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -98,8 +114,9 @@ def _sets(words: int):
                 batch = batch.filter(pa.array(new, pa.bool_()))
             values, first = shingle_sets(TextBlock(batch["text"], lower=True), words)
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
+            outline = pa.array([o.tobytes() for o in outlines(values, first)], pa.binary())
             rest = batch.drop_columns(["text"])
-            yield pa.record_batch([*rest.columns, sets], [*rest.schema.names, "shingles"])
+            yield pa.record_batch([*rest.columns, outline, sets], [*rest.schema.names, "outline", "shingles"])
 
     return run
 
@@ -169,6 +186,38 @@ def candidate_pairs(known: DataFrame, percent: int) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tables")))
 
 
+def _alike(percent: int):
+    """``key, place, id`` of texts that may be similar to one of another component, by their
+    outlines, in the first table that both share; from pairs of blocks of one key."""
+    p = percent / 100
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                key, place = batch["key"][i].as_py(), batch["place"][i].as_py()
+                (a, part, keys, lines), (b, other, other_keys, other_lines) = (
+                    (t.field("id").to_numpy(), t.field("component").to_numpy(),
+                     t.field("keys").flatten().to_numpy().reshape(len(t), COLLECTIONS),
+                     np.frombuffer(b"".join(t.field("outline").to_pylist()), np.uint8).reshape(len(t), OUTLINE))
+                    for t in (batch[side][i].values for side in ("outside", "members")))
+                same = keys[:, None] == other_keys
+                one, two = divmod(place, COLLECTIONS)
+                due = (part[:, None] != other) & same[:, :, one] & same[:, :, two] & (same[:, :, :two].sum(axis=2) == 1)
+                x, y = np.nonzero(due)
+                u, v = lines[x], other_lines[y]
+                filled = np.count_nonzero(u | v, axis=1)
+                agree = np.count_nonzero((u == v) & (u > 0), axis=1)
+                near = agree >= p * filled - MARGIN * np.sqrt(p * (1 - p) * filled)
+                ids = np.unique(np.concatenate([a[x[near]], b[y[near]]]))
+                if len(ids):
+                    found.append((np.full(len(ids), key), np.full(len(ids), place, np.int32), ids))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "place", "id"])
+
+    return run
+
+
 def _crowded(percent: int):
     """Links between components, from pairs of blocks of one key. A pair of texts is compared
     only in the first table that both share, and only while the links that the task has found
@@ -219,7 +268,7 @@ def full_sets(docs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     """``rows``, one for each ``id``, and ``shingles``, the shingle set of the text it names."""
     named = rows.join(texts(docs).select(F.xxhash64("id", "row").alias("id"), "text"), "id")
     kept = T.StructType([f for f in named.schema if f.name != "text"])
-    return named.mapInArrow(_sets(words), kept.add("shingles", T.ArrayType(T.LongType())))
+    return named.mapInArrow(_sets(words), kept.add("outline", T.BinaryType()).add("shingles", T.ArrayType(T.LongType())))
 
 
 def mixed_keys(known: DataFrame) -> DataFrame:
@@ -246,14 +295,21 @@ def crowded_links(known: DataFrame, mixed: DataFrame, sets: DataFrame, percent:
     """``a, b``: components of ``known`` with similar texts that met only in keys of more than
     ``SMALL_KEY`` texts."""
     parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("volume") / BLOCK_SHINGLES))
-    members = (table_entries(known, "id", "component", "keys").drop("next")
-               .join(mixed.where(F.col("n") > SMALL_KEY), ["key", "place"])
-               .select("key", "place", "id", "component", "keys", "main", F.pmod(F.xxhash64("id"), parts).alias("block"))
-               .join(sets, "id"))
-    texts_of = lambda rows, name: rows.groupBy("key", "place", "block").agg(
-        F.collect_list(F.struct("component", "keys", "shingles")).alias(name)).drop("block")
-    return (texts_of(members.where("component != main"), "outside").join(texts_of(members, "members"), ["key", "place"])
-            .select("place", "outside", "members").mapInArrow(_crowded(percent), "a long, b long").distinct())
+    crowded = mixed.where(F.col("n") > SMALL_KEY).select("key", "place", "main", parts.alias("parts"))
+
+    def block_pairs(entries: DataFrame, column: str) -> DataFrame:
+        """The texts of each key outside its first component and all of them, block by block."""
+        members = (entries.join(crowded, ["key", "place"])
+                   .select("key", "place", "id", "main", F.pmod(F.xxhash64("id"), "parts").alias("block"))
+                   .join(known.select("id", "component", "keys").join(sets.select("id", column), "id"), "id"))
+        texts_of = lambda rows, name: rows.groupBy("key", "place", "block").agg(
+            F.collect_list(F.struct("id", "component", "keys", column)).alias(name)).drop("block")
+        return texts_of(members.where("component != main"), "outside").join(texts_of(members, "members"), ["key", "place"])
+
+    alike = stored(block_pairs(table_entries(known, "id").drop("next"), "outline")
+                   .mapInArrow(_alike(percent), "key long, place int, id long").distinct(), "alike")
+    return (block_pairs(alike, "shingles").select("place", "outside", "members")
+            .mapInArrow(_crowded(percent), "a long, b long").distinct())
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -242,3 +242,27 @@ def test_crowded_keys_give_few_links():
     for a, b in links:
         root[root == root[b]] = root[a]
     assert len(set(root[:40])) == 1 and root[40] == 40
+
+
+def test_outlines_pick_texts_that_may_be_similar():
+    """Under one key: five texts close to each other, and sixty that share half of their shingles."""
+    import numpy as np
+    import pyarrow as pa
+
+    from borelog.llm.near_copies import COLLECTIONS, _alike, outlines
+
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    base = draw(400)
+    sets = [np.sort(np.concatenate([base[:380 if i < 5 else 267], draw(20 if i < 5 else 133)])) for i in range(65)]
+    lines = outlines(np.concatenate(sets), 400 * np.arange(66))
+    texts = [{"id": i, "component": i, "keys": [7] * COLLECTIONS, "outline": o.tobytes()} for i, o in enumerate(lines)]
+    one = pa.struct([("id", pa.int64()), ("component", pa.int64()), ("keys", pa.list_(pa.int64())), ("outline", pa.binary())])
+
+    def picked(place):
+        blocks = pa.record_batch([pa.array([3]), pa.array([place], pa.int32()), *[pa.array([texts], pa.list_(one))] * 2],
+                                 ["key", "place", "outside", "members"])
+        return [i for out in _alike(85)([blocks]) for i in out["id"].to_pylist()]
+
+    assert picked(1) == [0, 1, 2, 3, 4]
+    assert picked(2) == []  # all of them met in the first table already
