@@ -18,7 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,10 @@ ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 4
-#: Words whose ids a task keeps at hand.
-REMEMBERED = 700_000
+#: Words whose ids a task keeps at hand, and how many stay when they become more. The first
+#: ones stay, as frequent words are met early.
+REMEMBERED = 250_000
+FREQUENT = 100_000
 
 
 def word_merges(path: str) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ class WordIds:
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` not met before."""
         if len(self.tokens) > REMEMBERED:
-            self.tokens = {" ": GAP}
+            self.tokens = dict(islice(self.tokens.items(), FREQUENT))
         joined = " ".join(words)
         if any(s in joined for s in (END, *self.special)):
             for w in words:
@@ -114,7 +116,7 @@ class WordIds:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         cut = [(t or "").split() if t is None or not any(c in t for c in NOT_SPACE) else WORD.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), FREQUENT))
         new: set[str] = set()
         for words in cut:
             new.update(filterfalse(self.known.__contains__, words))

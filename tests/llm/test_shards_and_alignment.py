@@ -167,3 +167,22 @@ def test_new_words_are_merged_together():
     want = [np.array(ids.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert list(ids.encode(texts)) == want
     assert len(calls) <= 2  # one for ASCII words, one for the others
+
+
+def test_word_ids_keep_frequent_words_in_bounded_memory():
+    """Many words that occur once, among a few that every text has."""
+    import tracemalloc
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = WordIds(path)
+    tracemalloc.start()
+    try:
+        for i in range(0, 660_000, 20_000):
+            list(ids.encode(["the depth of the well " + " ".join(f"w{'abcdefghij'[n % 10]}{n}" for n in range(i, i + 20_000))]))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 60e6 and {"the", "depth", "well"} <= ids.known.keys()
+    tokenizer = Tokenizer.from_file(path)
+    text = "the wd3 depth wj659999 well"
+    assert list(ids.encode([text])) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
