@@ -48,6 +48,9 @@ SMALL_KEY = 7
 OUTLINE = 256
 #: Standard deviations by which outlines may be less alike than the sets must be.
 MARGIN = 4.5
+#: Bits for each id in the map that keeps other texts from being shuffled, and the most in all: 8 MB.
+ID_BITS = 32
+MAP_BITS = 1 << 26
 
 _rng = np.random.default_rng(20)
 MULTIPLIERS = _rng.integers(0, 1 << 63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -188,10 +191,12 @@ def candidate_pairs(known: DataFrame, percent: int) -> DataFrame:
 
 def _alike(percent: int):
     """``key, place, id`` of texts that may be similar to one of another component, by their
-    outlines, in the first table that both share; from pairs of blocks of one key."""
+    outlines, in the first table that both share; from pairs of blocks of one key. Pairs of the
+    same key come one after another, and name each of its texts once."""
     p = percent / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, named = None, np.zeros(0, np.int64)
         for batch in batches:
             found = []
             for i in range(batch.num_rows):
@@ -209,8 +214,11 @@ def _alike(percent: int):
                 filled = np.count_nonzero(u | v, axis=1)
                 agree = np.count_nonzero((u == v) & (u > 0), axis=1)
                 near = agree >= p * filled - MARGIN * np.sqrt(p * (1 - p) * filled)
-                ids = np.unique(np.concatenate([a[x[near]], b[y[near]]]))
+                if of != (key, place):
+                    of, named = (key, place), named[:0]
+                ids = np.setdiff1d(np.concatenate([a[x[near]], b[y[near]]]), named)
                 if len(ids):
+                    named = np.concatenate([named, ids])
                     found.append((np.full(len(ids), key), np.full(len(ids), place, np.int32), ids))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "place", "id"])
@@ -264,9 +272,22 @@ def _crowded(percent: int):
     return run
 
 
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``ids``, and few others, without a shuffle of ``docs``.
+
+    ``ids`` are hashes. Each sets a bit of a map of bounded size, which all tasks get. Beyond
+    that size more of the others stay, but none of the rows asked for is ever lost."""
+    bits = min(MAP_BITS, ID_BITS * max(1, ids.count()))
+    bit = F.pmod("id", F.lit(bits)) + 1
+    part, place = F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("place")
+    parts = ids.select(part, place).repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("map"))
+    is_set = F.expr("getbit(cast(conv(hex(substring(map, cast(place div 8 as int) + 1, 1)), 16, 10) as int), cast(place % 8 as int)) = 1")
+    return docs.select("*", part, place).join(F.broadcast(parts), "part").where(is_set).select(*docs.columns)
+
+
 def full_sets(docs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     """``rows``, one for each ``id``, and ``shingles``, the shingle set of the text it names."""
-    named = rows.join(texts(docs).select(F.xxhash64("id", "row").alias("id"), "text"), "id")
+    named = rows.join(likely(texts(docs).select(F.xxhash64("id", "row").alias("id"), "text"), rows.select("id")), "id")
     kept = T.StructType([f for f in named.schema if f.name != "text"])
     return named.mapInArrow(_sets(words), kept.add("outline", T.BinaryType()).add("shingles", T.ArrayType(T.LongType())))
 

@@ -266,3 +266,32 @@ def test_outlines_pick_texts_that_may_be_similar():
 
     assert picked(1) == [0, 1, 2, 3, 4]
     assert picked(2) == []  # all of them met in the first table already
+
+
+def test_crowded_keys_name_each_text_once():
+    """Sixty alike texts under each of two keys, in six blocks that all meet each other."""
+    import numpy as np
+    import pyarrow as pa
+
+    from borelog.llm.near_copies import COLLECTIONS, OUTLINE, _alike
+
+    one = pa.struct([("id", pa.int64()), ("component", pa.int64()), ("keys", pa.list_(pa.int64())), ("outline", pa.binary())])
+    texts = [{"id": i, "component": i, "keys": [7] * COLLECTIONS, "outline": bytes([9]) * OUTLINE} for i in range(60)]
+    pairs = [(key, texts[a:a + 10], texts[b:b + 10]) for key in (3, 4) for a in range(0, 60, 10) for b in range(0, 60, 10)]
+    keys, outside, members = zip(*pairs)
+    rows = pa.record_batch([pa.array(keys), pa.array(np.ones(len(keys), np.int32)), *[pa.array(x, pa.list_(one)) for x in (outside, members)]],
+                           ["key", "place", "outside", "members"])
+    got = [x for out in _alike(85)([rows.slice(0, 20), rows.slice(20)]) for x in zip(out["key"].to_pylist(), out["id"].to_pylist())]
+    assert sorted(got) == [(key, i) for key in (3, 4) for i in range(60)]
+
+
+def test_few_texts_are_read_that_no_other_can_meet(spark):
+    from pyspark.sql import functions as F
+
+    from borelog.llm.near_copies import likely
+
+    docs = spark.range(20_000).select(F.xxhash64("id").alias("id"), F.col("id").alias("n"))
+    asked = docs.where("n % 10 = 3").select("id")
+    got = {r.n for r in likely(docs, asked).collect()}
+    assert got >= set(range(3, 20_000, 10)) and len(got) < 3000
+    assert likely(docs, asked.limit(0)).collect() == []
