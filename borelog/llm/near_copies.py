@@ -191,8 +191,8 @@ def candidate_pairs(known: DataFrame, percent: int) -> DataFrame:
 
 def _alike(percent: int):
     """``key, place, id`` of texts that may be similar to one of another component, by their
-    outlines, in the first table that both share; from pairs of blocks of one key. Pairs of the
-    same key come one after another, and name each of its texts once."""
+    outlines, in the first table that both share; from pairs of blocks of one key. A task
+    gets the pairs of a key one after another, and names each of its texts once."""
     p = percent / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
